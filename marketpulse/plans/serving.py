@@ -31,3 +31,31 @@ def top_products(
 ) -> DataFrame:
     """Top products by revenue in the latest stored window."""
     return serving.top_products(tables.product_window_metrics(pin_utc(spark), tables_dir), limit)
+
+
+# Reference SQL (DuckDB) over the stored tables, used to check the jobs above.
+LATEST_METRIC_VALUES_SQL = """
+SELECT metric_name, window_start, metric_value FROM (
+    SELECT *, row_number() OVER (PARTITION BY metric_name ORDER BY window_start DESC) AS rn
+    FROM minute_metrics WHERE metric_name IN ('orders', 'revenue', 'payment_success_rate')
+) WHERE rn = 1
+"""
+
+LATEST_SUMMARY_SQL = f"""
+SELECT coalesce(max(metric_value) FILTER (WHERE metric_name = 'orders'), 0.0) AS orders,
+       coalesce(max(metric_value) FILTER (WHERE metric_name = 'revenue'), 0.0) AS revenue,
+       coalesce(max(metric_value) FILTER (WHERE metric_name = 'payment_success_rate'), 0.0) AS payment_success_rate
+FROM ({LATEST_METRIC_VALUES_SQL})
+"""
+
+LATEST_PRODUCT_WINDOW_SQL = """
+SELECT * FROM product_window_metrics
+WHERE window_end = (SELECT max(window_end) FROM product_window_metrics)
+"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_id) AS INTEGER) AS rank,
+       product_id, order_count, revenue
+FROM ({LATEST_PRODUCT_WINDOW_SQL})
+ORDER BY rank LIMIT 10
+"""

@@ -47,22 +47,30 @@ def _missing(field: str, dtype: T.DataType) -> Column:
     return column.isNull() | (column == 0)
 
 
-def read_rules(fields: Sequence[tuple[str, T.DataType]], required: Sequence[str]) -> list[Rule]:
-    """Rules 1-4 shared by both event types, in order."""
+def read_rules(
+    fields: Sequence[tuple[str, T.DataType]], required: Sequence[str], instant: Column | None = None
+) -> list[Rule]:
+    """Rules 1-4 shared by both event types, in order.
+
+    ``instant`` is the parsed event_time when the caller has already
+    computed it; otherwise the text is parsed here.
+    """
     types = dict(fields)
+    if instant is None:
+        instant = parse_event_time(F.col("event_time"))
     rules: list[Rule] = [(~F.col("schema_version").eqNullSafe(1), UNSUPPORTED_VERSION)]
     rules += [(_missing(name, types[name]), f"missing {name}") for name in required]
     rules.append((F.col("amount") < 0, AMOUNT_NOT_POSITIVE))
-    rules.append((parse_event_time(F.col("event_time")).isNull(), INVALID_EVENT_TIME))
+    rules.append((instant.isNull(), INVALID_EVENT_TIME))
     return rules
 
 
-def order_rules() -> list[Rule]:
-    return read_rules(ORDER_FIELDS, ORDER_REQUIRED)
+def order_rules(instant: Column | None = None) -> list[Rule]:
+    return read_rules(ORDER_FIELDS, ORDER_REQUIRED, instant)
 
 
-def payment_rules() -> list[Rule]:
-    return read_rules(PAYMENT_FIELDS, PAYMENT_REQUIRED) + [
+def payment_rules(instant: Column | None = None) -> list[Rule]:
+    return read_rules(PAYMENT_FIELDS, PAYMENT_REQUIRED, instant) + [
         (~F.col("status").isin(*PAYMENT_STATUSES), INVALID_STATUS)
     ]
 

@@ -52,19 +52,42 @@ def validate(parsed: DataFrame, rules: Sequence[R.Rule]) -> DataFrame:
     return parsed.withColumn("error_reason", R.first_failure(rules))
 
 
-def _checked(records: DataFrame, schema: T.StructType, rules: Sequence[R.Rule]) -> DataFrame:
-    keep = ("source_topic", "partition", "offset", "broker_ts", "raw_payload")
-    return validate(parse_payload(decode_envelopes(records), schema, keep), rules)
+def with_event_instant(parsed: DataFrame) -> DataFrame:
+    """Add ``event_instant``, the instant the event_time text names (null
+    when refused).
+
+    It too is computed inside a generator: validation filters on it and the
+    valid rows carry it, and a filter pushed below a plain projection would
+    otherwise repeat the parse for each use.
+    """
+    instant = F.explode(F.array(parse_event_time(F.col("event_time")))).alias("event_instant")
+    return parsed.select("*", instant)
+
+
+def _checked(records: DataFrame, schema: T.StructType, rules, extra: Sequence[str]) -> DataFrame:
+    keep = ("source_topic", "partition", "offset", "broker_ts", "raw_payload", *extra)
+    decoded = decode_envelopes(records) if not extra else records.select(
+        F.col("topic").alias("source_topic"),
+        "partition",
+        "offset",
+        F.col("timestamp").alias("broker_ts"),
+        F.col("value").cast("string").alias("raw_payload"),
+        *extra,
+    )
+    parsed = with_event_instant(parse_payload(decoded, schema, keep))
+    return validate(parsed, rules(F.col("event_instant")))
 
 
-def checked_orders(records: DataFrame) -> DataFrame:
-    """Order records parsed and validated: position, payload, fields, reason."""
-    return _checked(records, ORDER_SCHEMA, R.order_rules())
+def checked_orders(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Order records parsed and validated: position, payload, fields,
+    event instant and reason.  ``extra`` record columns are carried along."""
+    return _checked(records, ORDER_SCHEMA, R.order_rules, extra)
 
 
-def checked_payments(records: DataFrame) -> DataFrame:
-    """Payment records parsed and validated: position, payload, fields, reason."""
-    return _checked(records, PAYMENT_SCHEMA, R.payment_rules())
+def checked_payments(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Payment records parsed and validated: position, payload, fields,
+    event instant and reason.  ``extra`` record columns are carried along."""
+    return _checked(records, PAYMENT_SCHEMA, R.payment_rules, extra)
 
 
 def valid_events(checked: DataFrame, schema: T.StructType) -> DataFrame:
@@ -73,7 +96,7 @@ def valid_events(checked: DataFrame, schema: T.StructType) -> DataFrame:
     columns: list[Column] = [F.col(c) for c in ("partition", "offset", "broker_ts")]
     for name in fields:
         if name == "event_time":
-            columns.append(parse_event_time(F.col("event_time")).alias("event_time"))
+            columns.append(F.col("event_instant").alias("event_time"))
         else:
             columns.append(F.col(name))
     return checked.where(F.col("error_reason").isNull()).select(*columns)

@@ -1,0 +1,88 @@
+"""Seeded synthetic event tables for load and replay tests of the pipeline.
+
+Row ``s`` of a run is an order when ``s`` is even and a payment for order
+``s div 2`` when odd, timed ``s`` seconds after the start.  Every drawn value
+comes from a hash of ``(seed, s, field)``, so a row does not depend on which
+task computes it: the table is the same under any partitioning and can be
+generated in parallel at any size.  Scenarios bend the clean feed:
+
+``duplicates``        each payment reuses its order's event id;
+``late``              each payment is timed ten minutes earlier;
+``payment_failures``  each payment fails.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Regions the generator draws orders from.
+REGIONS = ("texas", "california", "illinois", "new_york")
+# First event time of a run (UTC).
+START = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+SCENARIOS = ("normal", "duplicates", "late", "payment_failures")
+
+_RANGE = float(2**32)
+
+
+def _draw(seed: int, field: str) -> Column:
+    """A uniform integer in [0, 2^32) from the first 8 hex digits of
+    md5('<seed>:<s>:<field>')."""
+    key = F.concat_ws(":", F.lit(str(seed)), F.col("sequence").cast("string"), F.lit(field))
+    return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")
+
+
+def synthetic_events(
+    spark: SparkSession,
+    count: int,
+    seed: int = 1,
+    scenario: str = "normal",
+    first_sequence: int = 0,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``count`` events from ``first_sequence`` on; a later run continues the
+    numbering instead of repeating ids and times.
+
+    Columns: sequence, event_type, event_id, order_id, payment_id, user_id,
+    product_id, status, amount, region, event_time (fields of the other
+    event type are null).
+    """
+    if scenario not in SCENARIOS:
+        raise ValueError(f"unknown scenario {scenario!r}: use one of {', '.join(SCENARIOS)}")
+    rows = spark.range(first_sequence, first_sequence + count, numPartitions=partitions).withColumnRenamed("id", "sequence")
+    s = F.col("sequence")
+    is_order = s % 2 == 0
+    start_micros = int(START.timestamp() * 1_000_000)
+    shift = F.when(~is_order & F.lit(scenario == "late"), F.lit(600 * 1_000_000)).otherwise(F.lit(0))
+    event_time = F.timestamp_micros(F.lit(start_micros) + s * F.lit(1_000_000) - shift)
+    id_number = F.when(~is_order & F.lit(scenario == "duplicates"), s - 1).otherwise(s)
+    amount = F.round(F.lit(5.0) + _draw(seed, "amount") / F.lit(_RANGE) * F.lit(245.0), 2)
+    region = F.element_at(F.array(*[F.lit(r) for r in REGIONS]), (_draw(seed, "region") % len(REGIONS) + 1).cast("int"))
+    order_number = F.floor(s / 2).cast("bigint").cast("string")
+    status = F.lit("failed" if scenario == "payment_failures" else "succeeded")
+    return rows.select(
+        "sequence",
+        F.when(is_order, F.lit("order")).otherwise(F.lit("payment")).alias("event_type"),
+        F.concat(F.lit("evt-"), id_number.cast("string")).alias("event_id"),
+        F.concat(F.lit("ord-"), order_number).alias("order_id"),
+        F.when(~is_order, F.concat(F.lit("pay-"), order_number)).alias("payment_id"),
+        F.when(is_order, F.concat(F.lit("usr-"), (_draw(seed, "user") % 1000 + 1).cast("string"))).alias("user_id"),
+        F.when(is_order, F.concat(F.lit("prd-"), (_draw(seed, "product") % 100 + 1).cast("string"))).alias("product_id"),
+        F.when(~is_order, status).alias("status"),
+        amount.alias("amount"),
+        F.when(is_order, region).alias("region"),
+        event_time.alias("event_time"),
+    )
+
+
+def split_by_type(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The order rows and the payment rows of a synthetic table."""
+    orders = events.where(F.col("event_type") == "order").select(
+        "event_id", "order_id", "user_id", "product_id", "amount", "region", "event_time"
+    )
+    payments = events.where(F.col("event_type") == "payment").select(
+        "event_id", "payment_id", "order_id", "status", "amount", "event_time"
+    )
+    return orders, payments

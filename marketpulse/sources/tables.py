@@ -27,14 +27,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Parsing and validating payloads is the costly step of every job, and a
+    log stored as a few large row groups scans as a few tasks.  A scan of a
+    large log already has far more partitions than cores and is left as it
+    is; only a narrow scan pays one round-robin shuffle to parse in parallel.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores)
+    return records
+
+
 def order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the order topic as stored from the log."""
-    return read_table(spark, tables_dir, "order_messages", ENVELOPE_SCHEMA)
+    return spread(read_table(spark, tables_dir, "order_messages", ENVELOPE_SCHEMA))
 
 
 def payment_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the payment topic as stored from the log."""
-    return read_table(spark, tables_dir, "payment_messages", ENVELOPE_SCHEMA)
+    return spread(read_table(spark, tables_dir, "payment_messages", ENVELOPE_SCHEMA))
 
 
 def minute_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,10 +88,18 @@ def start_minute_sink(
     kept there with their ``batch_id``, which shows what every batch changed."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if updates_folder is not None:
+        if updates_folder is None:
+            table.write_batch(metrics.unpivot_metrics(batch, tuple(metric_names)), writer, batch_id)
+            return
+        # Two writes of one micro-batch: keep its rows rather than run the
+        # stateful plan twice.
+        batch.persist()
+        try:
             emitted = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             emitted.write.mode("overwrite").parquet(f"{updates_folder}/batch={batch_id}")
-        table.write_batch(metrics.unpivot_metrics(batch, tuple(metric_names)), writer, batch_id)
+            table.write_batch(metrics.unpivot_metrics(batch, tuple(metric_names)), writer, batch_id)
+        finally:
+            batch.unpersist()
 
     stream = (
         updates.writeStream.queryName(f"{writer}_minute_metrics")

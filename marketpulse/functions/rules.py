@@ -31,6 +31,7 @@ UNSUPPORTED_VERSION = "unsupported schema version"
 AMOUNT_NOT_POSITIVE = "amount must be positive"
 INVALID_EVENT_TIME = "invalid event_time"
 INVALID_STATUS = "invalid payment status"
+AMOUNT_NOT_FINITE = "amount must be finite"
 
 # Write-side contract violations, exact text, in the order they are checked.
 EVENT_ID_REQUIRED = "event_id is required"
@@ -48,12 +49,17 @@ def _missing(field: str, dtype: T.DataType) -> Column:
 
 
 def read_rules(
-    fields: Sequence[tuple[str, T.DataType]], required: Sequence[str], instant: Column | None = None
+    fields: Sequence[tuple[str, T.DataType]],
+    required: Sequence[str],
+    instant: Column | None = None,
+    finite_amounts: bool = False,
 ) -> list[Rule]:
     """Rules 1-4 shared by both event types, in order.
 
     ``instant`` is the parsed event_time when the caller has already
-    computed it; otherwise the text is parsed here.
+    computed it; otherwise the text is parsed here.  NaN and infinite
+    amounts are valid by default and make their window's revenue NaN or
+    infinite; ``finite_amounts=True`` rejects them right after the sign rule.
     """
     types = dict(fields)
     if instant is None:
@@ -61,16 +67,18 @@ def read_rules(
     rules: list[Rule] = [(~F.col("schema_version").eqNullSafe(1), UNSUPPORTED_VERSION)]
     rules += [(_missing(name, types[name]), f"missing {name}") for name in required]
     rules.append((F.col("amount") < 0, AMOUNT_NOT_POSITIVE))
+    if finite_amounts:
+        rules.append((F.isnan("amount") | (F.col("amount") == float("inf")), AMOUNT_NOT_FINITE))
     rules.append((instant.isNull(), INVALID_EVENT_TIME))
     return rules
 
 
-def order_rules(instant: Column | None = None) -> list[Rule]:
-    return read_rules(ORDER_FIELDS, ORDER_REQUIRED, instant)
+def order_rules(instant: Column | None = None, finite_amounts: bool = False) -> list[Rule]:
+    return read_rules(ORDER_FIELDS, ORDER_REQUIRED, instant, finite_amounts)
 
 
-def payment_rules(instant: Column | None = None) -> list[Rule]:
-    return read_rules(PAYMENT_FIELDS, PAYMENT_REQUIRED, instant) + [
+def payment_rules(instant: Column | None = None, finite_amounts: bool = False) -> list[Rule]:
+    return read_rules(PAYMENT_FIELDS, PAYMENT_REQUIRED, instant, finite_amounts) + [
         (~F.col("status").isin(*PAYMENT_STATUSES), INVALID_STATUS)
     ]
 

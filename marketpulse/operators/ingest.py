@@ -64,7 +64,7 @@ def with_event_instant(parsed: DataFrame) -> DataFrame:
     return parsed.select("*", instant)
 
 
-def _checked(records: DataFrame, schema: T.StructType, rules, extra: Sequence[str]) -> DataFrame:
+def _checked(records: DataFrame, schema: T.StructType, rules, extra: Sequence[str], finite_amounts: bool) -> DataFrame:
     keep = ("source_topic", "partition", "offset", "broker_ts", "raw_payload", *extra)
     decoded = decode_envelopes(records) if not extra else records.select(
         F.col("topic").alias("source_topic"),
@@ -75,19 +75,21 @@ def _checked(records: DataFrame, schema: T.StructType, rules, extra: Sequence[st
         *extra,
     )
     parsed = with_event_instant(parse_payload(decoded, schema, keep))
-    return validate(parsed, rules(F.col("event_instant")))
+    return validate(parsed, rules(F.col("event_instant"), finite_amounts))
 
 
-def checked_orders(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def checked_orders(records: DataFrame, extra: Sequence[str] = (), finite_amounts: bool = False) -> DataFrame:
     """Order records parsed and validated: position, payload, fields,
-    event instant and reason.  ``extra`` record columns are carried along."""
-    return _checked(records, ORDER_SCHEMA, R.order_rules, extra)
+    event instant and reason.  ``extra`` record columns are carried along;
+    ``finite_amounts`` also rejects NaN and infinite amounts."""
+    return _checked(records, ORDER_SCHEMA, R.order_rules, extra, finite_amounts)
 
 
-def checked_payments(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def checked_payments(records: DataFrame, extra: Sequence[str] = (), finite_amounts: bool = False) -> DataFrame:
     """Payment records parsed and validated: position, payload, fields,
-    event instant and reason.  ``extra`` record columns are carried along."""
-    return _checked(records, PAYMENT_SCHEMA, R.payment_rules, extra)
+    event instant and reason.  ``extra`` record columns are carried along;
+    ``finite_amounts`` also rejects NaN and infinite amounts."""
+    return _checked(records, PAYMENT_SCHEMA, R.payment_rules, extra, finite_amounts)
 
 
 def valid_events(checked: DataFrame, schema: T.StructType) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpulse import config
+from marketpulse.functions import rules as R
 from marketpulse.functions.event_time import format_event_time
 from marketpulse.functions.json_codec import bare_non_finite, json_object
 
@@ -41,6 +42,20 @@ def route(encoded: DataFrame, orders_topic: str = config.ORDERS_TOPIC, payments_
     return encoded.select(topic.alias("topic"), "key", "value")
 
 
+def enforce_write_contract(events: DataFrame, with_status: bool) -> DataFrame:
+    """Fail the run on the first event the producer's contract refuses
+    (empty event id, amount not above zero, status outside the two
+    accepted); rows that pass are unchanged.
+
+    Typed events carry an instant, so the zone rule always holds here; it
+    applies to event-time text, which ``contract_violations`` checks.
+    """
+    checks = [rule for rule in R.write_contract_rules(with_status) if rule[1] != R.EVENT_TIME_NOT_ZONED]
+    violation = R.first_failure(checks)
+    guard = F.when(violation.isNotNull(), F.raise_error(F.concat(F.lit("refused event: "), violation)))
+    return events.select("*", guard.alias("_guard")).where(F.col("_guard").isNull()).drop("_guard")
+
+
 def encode_orders(orders: DataFrame) -> DataFrame:
     return _wire_value(orders.withColumn("event_type", F.lit("order")), ORDER_WIRE_FIELDS)
 
@@ -49,13 +64,16 @@ def encode_payments(payments: DataFrame) -> DataFrame:
     return _wire_value(payments.withColumn("event_type", F.lit("payment")), PAYMENT_WIRE_FIELDS)
 
 
-def publish_messages(orders: DataFrame | None, payments: DataFrame | None) -> DataFrame:
-    """``topic, key, value`` text for every order and payment event."""
+def publish_messages(orders: DataFrame | None, payments: DataFrame | None, strict: bool = False) -> DataFrame:
+    """``topic, key, value`` text for every order and payment event.
+
+    ``strict=True`` fails the run on an event the write-side contract refuses.
+    """
     parts = []
     if orders is not None:
-        parts.append(encode_orders(orders))
+        parts.append(encode_orders(enforce_write_contract(orders, False) if strict else orders))
     if payments is not None:
-        parts.append(encode_payments(payments))
+        parts.append(encode_payments(enforce_write_contract(payments, True) if strict else payments))
     encoded = parts[0]
     for more in parts[1:]:
         encoded = encoded.unionByName(more)

@@ -156,3 +156,13 @@ def test_rejects_keep_the_payload_untouched(spark, case):
     payload = changed(BASE_ORDER, event_time="") if case == "missing_time" else None
     rejected = ingest.rejected_events(ingest.checked_orders(envelopes(spark, [payload, payload]))).collect()
     assert [(r.source_topic, r.raw_payload) for r in rejected] == [("orders.v1", payload)] * 2
+
+
+def test_finite_amount_rule_is_optional(spark):
+    payloads = [changed(BASE_ORDER).replace("19.99", "NaN"), changed(BASE_ORDER).replace("19.99", "-Infinity"),
+                changed(BASE_ORDER).replace("19.99", "Infinity")]
+    records = envelopes(spark, payloads)
+    default = [r.error_reason for r in ingest.checked_orders(records).orderBy("offset").collect()]
+    strict = [r.error_reason for r in ingest.checked_orders(records, finite_amounts=True).orderBy("offset").collect()]
+    assert default == [None, "amount must be positive", None]
+    assert strict == ["amount must be finite", "amount must be positive", "amount must be finite"]

@@ -113,3 +113,13 @@ def test_generated_events_pass_the_write_and_read_contracts(spark):
     checked = ingest.checked_orders(records.where("topic = 'orders.v1'"))
     assert ingest.rejected_events(checked).count() == 0
     assert ingest.valid_orders(checked).count() == 200
+
+
+def test_strict_publishing_refuses_a_zero_amount(spark):
+    orders = spark.createDataFrame(
+        [("evt-1", "ord-1", "usr-1", "prd-1", 0.0, "texas", dt.datetime(2026, 10, 1, 12, 0))],
+        "event_id string, order_id string, user_id string, product_id string, amount double, region string, event_time timestamp",
+    )
+    assert publish.publish_messages(orders, None).count() == 1
+    with pytest.raises(Exception, match="amount must be positive"):
+        publish.publish_messages(orders, None, strict=True).collect()

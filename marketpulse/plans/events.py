@@ -223,16 +223,16 @@ def _checked_sql(table: str, fields, required, payments: bool) -> str:
 )"""
 
 
-_CHECKED_ORDERS = _checked_sql("order_messages", ORDER_FIELDS, ORDER_REQUIRED, payments=False)
-_CHECKED_PAYMENTS = _checked_sql("payment_messages", PAYMENT_FIELDS, PAYMENT_REQUIRED, payments=True)
-
-_VALID_ORDERS = f"""(SELECT partition, "offset", broker_ts, event_id, order_id, user_id, product_id, amount, region,
-       event_instant AS event_time FROM {_CHECKED_ORDERS} WHERE error_reason IS NULL)"""
-_VALID_PAYMENTS = f"""(SELECT partition, "offset", broker_ts, event_id, payment_id, order_id, status, amount,
-       event_instant AS event_time FROM {_CHECKED_PAYMENTS} WHERE error_reason IS NULL)"""
-_REJECTS = f"""(SELECT source_topic, raw_payload, error_reason FROM {_CHECKED_ORDERS} WHERE error_reason IS NOT NULL
+CHECKED_ORDERS_RELATION = _checked_sql("order_messages", ORDER_FIELDS, ORDER_REQUIRED, payments=False)
+CHECKED_PAYMENTS_RELATION = _checked_sql("payment_messages", PAYMENT_FIELDS, PAYMENT_REQUIRED, payments=True)
+
+VALID_ORDERS_RELATION = f"""(SELECT partition, "offset", broker_ts, event_id, order_id, user_id, product_id, amount, region,
+       event_instant AS event_time FROM {CHECKED_ORDERS_RELATION} WHERE error_reason IS NULL)"""
+VALID_PAYMENTS_RELATION = f"""(SELECT partition, "offset", broker_ts, event_id, payment_id, order_id, status, amount,
+       event_instant AS event_time FROM {CHECKED_PAYMENTS_RELATION} WHERE error_reason IS NULL)"""
+_REJECTS = f"""(SELECT source_topic, raw_payload, error_reason FROM {CHECKED_ORDERS_RELATION} WHERE error_reason IS NOT NULL
     UNION ALL
-    SELECT source_topic, raw_payload, error_reason FROM {_CHECKED_PAYMENTS} WHERE error_reason IS NOT NULL)"""
+    SELECT source_topic, raw_payload, error_reason FROM {CHECKED_PAYMENTS_RELATION} WHERE error_reason IS NOT NULL)"""
 
 
 def _first_delivered(valid: str) -> str:
@@ -241,22 +241,22 @@ def _first_delivered(valid: str) -> str:
     ) WHERE rn = 1)"""
 
 
-_DEDUP_ORDERS = _first_delivered(_VALID_ORDERS)
-_DEDUP_PAYMENTS = _first_delivered(_VALID_PAYMENTS)
+_DEDUP_ORDERS = _first_delivered(VALID_ORDERS_RELATION)
+_DEDUP_PAYMENTS = _first_delivered(VALID_PAYMENTS_RELATION)
 
 DECODE_ENVELOPES_SQL = """
 SELECT topic AS source_topic, partition, "offset", timestamp AS broker_ts, decode(value) AS raw_payload FROM order_messages
 UNION ALL
 SELECT topic AS source_topic, partition, "offset", timestamp AS broker_ts, decode(value) AS raw_payload FROM payment_messages
 """
-PARSE_ORDER_MESSAGES_SQL = f"""SELECT partition, "offset", {", ".join(n for n, _ in ORDER_FIELDS)} FROM {_CHECKED_ORDERS}"""
-PARSE_PAYMENT_MESSAGES_SQL = f"""SELECT partition, "offset", {", ".join(n for n, _ in PAYMENT_FIELDS)} FROM {_CHECKED_PAYMENTS}"""
-VALIDATE_ORDER_MESSAGES_SQL = f"""SELECT partition, "offset", error_reason FROM {_CHECKED_ORDERS}"""
-VALIDATE_PAYMENT_MESSAGES_SQL = f"""SELECT partition, "offset", error_reason FROM {_CHECKED_PAYMENTS}"""
-VALID_ORDERS_SQL = f"SELECT * FROM {_VALID_ORDERS}"
-VALID_PAYMENTS_SQL = f"SELECT * FROM {_VALID_PAYMENTS}"
-REJECTED_ORDERS_SQL = f"""SELECT source_topic, raw_payload, error_reason FROM {_CHECKED_ORDERS} WHERE error_reason IS NOT NULL"""
-REJECTED_PAYMENTS_SQL = f"""SELECT source_topic, raw_payload, error_reason FROM {_CHECKED_PAYMENTS} WHERE error_reason IS NOT NULL"""
+PARSE_ORDER_MESSAGES_SQL = f"""SELECT partition, "offset", {", ".join(n for n, _ in ORDER_FIELDS)} FROM {CHECKED_ORDERS_RELATION}"""
+PARSE_PAYMENT_MESSAGES_SQL = f"""SELECT partition, "offset", {", ".join(n for n, _ in PAYMENT_FIELDS)} FROM {CHECKED_PAYMENTS_RELATION}"""
+VALIDATE_ORDER_MESSAGES_SQL = f"""SELECT partition, "offset", error_reason FROM {CHECKED_ORDERS_RELATION}"""
+VALIDATE_PAYMENT_MESSAGES_SQL = f"""SELECT partition, "offset", error_reason FROM {CHECKED_PAYMENTS_RELATION}"""
+VALID_ORDERS_SQL = f"SELECT * FROM {VALID_ORDERS_RELATION}"
+VALID_PAYMENTS_SQL = f"SELECT * FROM {VALID_PAYMENTS_RELATION}"
+REJECTED_ORDERS_SQL = f"""SELECT source_topic, raw_payload, error_reason FROM {CHECKED_ORDERS_RELATION} WHERE error_reason IS NOT NULL"""
+REJECTED_PAYMENTS_SQL = f"""SELECT source_topic, raw_payload, error_reason FROM {CHECKED_PAYMENTS_RELATION} WHERE error_reason IS NOT NULL"""
 UNION_REJECTS_SQL = f"SELECT * FROM {_REJECTS}"
 DEDUP_ORDERS_SQL = f"""SELECT event_id, partition, "offset", broker_ts, order_id, user_id, product_id, amount, region, event_time
 FROM {_DEDUP_ORDERS}"""
@@ -278,8 +278,8 @@ UNION ALL SELECT window_start, 'payment_success_rate', payment_success_rate FROM
 REJECT_REASON_COUNTS_SQL = f"""SELECT source_topic, error_reason, count(*) AS rejects FROM {_REJECTS} GROUP BY 1, 2"""
 INGEST_QUALITY_REPORT_SQL = f"""
 WITH checked AS (
-    SELECT source_topic, event_id, error_reason FROM {_CHECKED_ORDERS}
-    UNION ALL SELECT source_topic, event_id, error_reason FROM {_CHECKED_PAYMENTS}
+    SELECT source_topic, event_id, error_reason FROM {CHECKED_ORDERS_RELATION}
+    UNION ALL SELECT source_topic, event_id, error_reason FROM {CHECKED_PAYMENTS_RELATION}
 )
 SELECT source_topic AS topic, count(*) AS messages, count_if(error_reason IS NOT NULL) AS rejected,
        count_if(error_reason IS NULL) AS valid,
@@ -299,7 +299,7 @@ SELECT source_topic, partition, "offset",
        CASE WHEN event_id = '' THEN 'event_id is required'
             WHEN amount <= 0 THEN 'amount must be positive'
             WHEN NOT {_ZONED_SQL} THEN 'event_time must be timezone-aware' END AS violation
-FROM {_CHECKED_ORDERS} WHERE error_reason IS NULL
+FROM {CHECKED_ORDERS_RELATION} WHERE error_reason IS NULL
   AND (event_id = '' OR amount <= 0 OR NOT {_ZONED_SQL})
 UNION ALL
 SELECT source_topic, partition, "offset",
@@ -307,6 +307,6 @@ SELECT source_topic, partition, "offset",
             WHEN amount <= 0 THEN 'amount must be positive'
             WHEN NOT {_ZONED_SQL} THEN 'event_time must be timezone-aware'
             WHEN status NOT IN ('succeeded', 'failed') THEN 'status must be succeeded or failed' END AS violation
-FROM {_CHECKED_PAYMENTS} WHERE error_reason IS NULL
+FROM {CHECKED_PAYMENTS_RELATION} WHERE error_reason IS NULL
   AND (event_id = '' OR amount <= 0 OR NOT {_ZONED_SQL} OR status NOT IN ('succeeded', 'failed'))
 """

@@ -41,6 +41,8 @@ def _norm(value):
 
 
 def _close(a, b) -> bool:
+    if a == b:
+        return True
     if a[0] == "f" and b[0] == "f" and isinstance(a[1], float) and isinstance(b[1], float):
         return abs(a[1] - b[1]) <= 1e-6 * max(1.0, abs(a[1]), abs(b[1]))
     if a[0] in ("int", "f") and b[0] in ("int", "f"):

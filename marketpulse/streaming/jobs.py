@@ -131,7 +131,13 @@ def start_product_sink(
         table.write_batch(batch, writer, batch_id)
         if dashboard_folder is not None:
             spark = batch.sparkSession
-            top = serving.top_products(table.read(spark, as_of_batch=batch_id), dashboard_limit)
+            # Merging keeps every key, so the newest window of the merged
+            # table is the newest window of any version: find it on the raw
+            # versions and merge only that window's rows.
+            versions = table.versions(spark, as_of_batch=batch_id)
+            newest = versions.agg(F.max("window_end")).scalar()
+            latest = table.merge(versions.where(F.col("window_end") == newest))
+            top = serving.top_products(latest, dashboard_limit)
             top.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*").write.mode("overwrite").parquet(
                 f"{dashboard_folder}/batch={batch_id}"
             )

@@ -2,8 +2,8 @@
 into the serving tables; write rejects to the dead-letter output.
 
 A backfill reads the stored table and writes the merged table to a new
-location, never over its own input, so a rerun on the same input writes the
-same table again.  Outputs go below the session's shared folder
+location, never over its own input or any existing folder, so a rerun on the
+same input writes the same table again.  Outputs go below the session's shared folder
 (``spark.checkpoint.dir``) unless a path is given.
 """
 
@@ -64,7 +64,7 @@ def backfill_minute_metrics(
             metrics.payment_minute_metrics(dedup.first_delivered(ingest.valid_payments(payments))),
         )
         merged = upsert.upsert(stored.select(*MINUTE_METRICS_SCHEMA.fieldNames()), new, MINUTE_METRICS_KEY)
-        merged.write.mode("overwrite").parquet(output_path)
+        merged.write.parquet(output_path)
     finally:
         orders.unpersist()
         payments.unpersist()
@@ -81,7 +81,7 @@ def backfill_product_metrics(
     orders = ingest.checked_orders(order_records)
     new = metrics.product_window_metrics(dedup.first_delivered(ingest.valid_orders(orders)))
     merged = upsert.upsert(stored.select(*PRODUCT_METRICS_SCHEMA.fieldNames()), new, PRODUCT_METRICS_KEY)
-    merged.write.mode("overwrite").parquet(output_path)
+    merged.write.parquet(output_path)
     return spark.read.schema(PRODUCT_METRICS_SCHEMA).parquet(output_path)
 
 

@@ -85,7 +85,8 @@ def start_minute_sink(
 ) -> StreamingQuery:
     """Upsert each micro-batch's changed minutes into ``table`` in the long
     layout.  With ``updates_folder``, each batch's emitted totals are also
-    kept there with their ``batch_id``, which shows what every batch changed."""
+    kept there with their ``batch_id``, which shows what every batch changed;
+    a batch replayed after a failure leaves its first report as it is."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if updates_folder is None:
@@ -96,7 +97,7 @@ def start_minute_sink(
         batch.persist()
         try:
             emitted = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            emitted.write.mode("overwrite").parquet(f"{updates_folder}/batch={batch_id}")
+            emitted.write.mode("ignore").parquet(f"{updates_folder}/batch={batch_id}")
             table.write_batch(metrics.unpivot_metrics(batch, tuple(metric_names)), writer, batch_id)
         finally:
             batch.unpersist()
@@ -138,7 +139,7 @@ def start_product_sink(
             newest = versions.agg(F.max("window_end")).scalar()
             latest = table.merge(versions.where(F.col("window_end") == newest))
             top = serving.top_products(latest, dashboard_limit)
-            top.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*").write.mode("overwrite").parquet(
+            top.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*").write.mode("ignore").parquet(
                 f"{dashboard_folder}/batch={batch_id}"
             )
 

@@ -155,3 +155,22 @@ def test_contract_check_flags_zoneless_time_and_zero_amount(spark):
     assert [r.violation for r in quality.contract_violations(payment, with_status=True).collect()] == [
         "event_time must be timezone-aware"
     ]
+
+
+def test_latency_quantiles_stay_within_their_rank_band(spark, table_dir):
+    from marketpulse.plans import monitoring
+
+    requests = {tuple(r) for r in tables.api_requests(spark, table_dir).collect()}
+    groups = collections.defaultdict(list)
+    for ts, _instance, _method, path, _status, duration in requests:
+        groups[(path, brute.floor_to(ts.replace(tzinfo=None) if ts.tzinfo else ts, 300))].append(duration)
+    got = monitoring.latency_quantiles_by_path(spark, table_dir).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        values = groups[(r.path, r.window_start)]
+        n = len(values)
+        assert r.requests == n
+        for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            at_most = sum(1 for x in values if x <= v)
+            below = sum(1 for x in values if x < v)
+            assert at_most >= (q - 0.01) * n and below <= (q + 0.01) * n, (r.path, q)

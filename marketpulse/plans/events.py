@@ -13,7 +13,7 @@ from marketpulse.functions.schemas import (
     PAYMENT_REQUIRED,
     PAYMENT_SCHEMA,
 )
-from marketpulse.operators import dedup, ingest, metrics, quality
+from marketpulse.operators import dedup, ingest, metrics, quality, reconcile
 from marketpulse.session import pin_utc
 from marketpulse.sources import tables
 
@@ -39,8 +39,9 @@ def checked_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of both topics as source topic, log position and payload text."""
-    return ingest.decode_envelopes(_orders(spark, tables_dir)).unionByName(
-        ingest.decode_envelopes(_payments(spark, tables_dir))
+    pin_utc(spark)
+    return ingest.decode_envelopes(tables.order_messages(spark, tables_dir, for_parsing=False)).unionByName(
+        ingest.decode_envelopes(tables.payment_messages(spark, tables_dir, for_parsing=False))
     )
 
 
@@ -140,10 +141,19 @@ def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: offset and broker time ranges as stored."""
-    records = _orders(spark, tables_dir).unionByName(_payments(spark, tables_dir))
+    pin_utc(spark)
+    records = tables.order_messages(spark, tables_dir, for_parsing=False).unionByName(
+        tables.payment_messages(spark, tables_dir, for_parsing=False)
+    )
     return quality.topic_partition_offsets(records)
 
 
+def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated payments whose order never arrived or whose amount
+    differs from the first delivered order's amount."""
+    return reconcile.reconcile_payments(dedup_orders(spark, tables_dir), dedup_payments(spark, tables_dir))
+
+
 def check_event_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events the producer's write-side contract would refuse."""
     return quality.contract_violations(checked_orders(spark, tables_dir), with_status=False).unionByName(
@@ -293,6 +303,22 @@ SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_of
 FROM (SELECT * FROM order_messages UNION ALL SELECT * FROM payment_messages)
 GROUP BY topic, partition
 """
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH first_orders AS (
+    SELECT order_id, amount AS order_amount FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY broker_ts, partition, "offset", amount) AS rn
+        FROM {_DEDUP_ORDERS}
+    ) WHERE rn = 1
+),
+checked AS (
+    SELECT p.event_id, p.payment_id, p.order_id, p.status, p.amount, o.order_amount,
+           CASE WHEN o.order_id IS NULL THEN 'order not found'
+                WHEN NOT (p.amount = o.order_amount OR abs(p.amount - o.order_amount) <= 0.005) THEN 'amount differs'
+           END AS issue
+    FROM {_DEDUP_PAYMENTS} p LEFT JOIN first_orders o ON p.order_id = o.order_id
+)
+SELECT * FROM checked WHERE issue IS NOT NULL
+"""
 _ZONED_SQL = r"regexp_matches(event_time, '(Z|[+-]\d{2}:\d{2})$')"
 CHECK_EVENT_CONTRACT_SQL = f"""
 SELECT source_topic, partition, "offset",

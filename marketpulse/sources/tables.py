@@ -41,14 +41,18 @@ def spread(records: DataFrame) -> DataFrame:
     return records
 
 
-def order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of the order topic as stored from the log."""
-    return spread(read_table(spark, tables_dir, "order_messages", ENVELOPE_SCHEMA))
-
-
-def payment_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of the payment topic as stored from the log."""
-    return spread(read_table(spark, tables_dir, "payment_messages", ENVELOPE_SCHEMA))
+def order_messages(spark: SparkSession, tables_dir: str, for_parsing: bool = True) -> DataFrame:
+    """Records of the order topic as stored from the log; spread over the
+    cores when the payloads will be parsed."""
+    records = read_table(spark, tables_dir, "order_messages", ENVELOPE_SCHEMA)
+    return spread(records) if for_parsing else records
+
+
+def payment_messages(spark: SparkSession, tables_dir: str, for_parsing: bool = True) -> DataFrame:
+    """Records of the payment topic as stored from the log; spread over the
+    cores when the payloads will be parsed."""
+    records = read_table(spark, tables_dir, "payment_messages", ENVELOPE_SCHEMA)
+    return spread(records) if for_parsing else records
 
 
 def minute_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

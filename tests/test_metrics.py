@@ -174,3 +174,22 @@ def test_latency_quantiles_stay_within_their_rank_band(spark, table_dir):
             at_most = sum(1 for x in values if x <= v)
             below = sum(1 for x in values if x < v)
             assert at_most >= (q - 0.01) * n and below <= (q + 0.01) * n, (r.path, q)
+
+
+def test_reconciliation_flags_orphans_and_mismatches(spark):
+    from marketpulse.operators import reconcile
+
+    # Made-up orders and payments for the test.
+    orders = ingest.valid_orders(ingest.checked_orders(envelopes(spark, [
+        changed(BASE_ORDER, event_id="o1", order_id="ord-1", amount=10.0),
+        changed(BASE_ORDER, event_id="o2", order_id="ord-2", amount=20.0),
+        changed(BASE_ORDER, event_id="o3", order_id="ord-2", amount=99.0),
+    ])))
+    payments = ingest.valid_payments(ingest.checked_payments(envelopes(spark, [
+        changed(BASE_PAYMENT, event_id="p1", order_id="ord-1", amount=10.0),
+        changed(BASE_PAYMENT, event_id="p2", order_id="ord-1", amount=10.004, status="failed"),
+        changed(BASE_PAYMENT, event_id="p3", order_id="ord-2", amount=25.0),
+        changed(BASE_PAYMENT, event_id="p4", order_id="ord-9", amount=5.0),
+    ], topic="payments.v1")))
+    got = sorted((r.event_id, r.issue, r.order_amount) for r in reconcile.reconcile_payments(orders, payments).collect())
+    assert got == [("p3", "amount differs", 20.0), ("p4", "order not found", None)]

@@ -19,8 +19,9 @@ from marketpulse.functions.schemas import ORDER_SCHEMA, PAYMENT_SCHEMA
 _POSITION = ("partition", "offset")
 
 
-def decode_envelopes(records: DataFrame) -> DataFrame:
-    """Source topic and UTF-8 payload text of each record, with its log position.
+def decode_envelopes(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Source topic and UTF-8 payload text of each record, with its log
+    position and any ``extra`` record columns.
 
     Nothing is trimmed or dropped: one output row per input row.
     """
@@ -30,6 +31,7 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
         "offset",
         F.col("timestamp").alias("broker_ts"),
         F.col("value").cast("string").alias("raw_payload"),
+        *extra,
     )
 
 
@@ -66,15 +68,7 @@ def with_event_instant(parsed: DataFrame) -> DataFrame:
 
 def _checked(records: DataFrame, schema: T.StructType, rules, extra: Sequence[str], finite_amounts: bool) -> DataFrame:
     keep = ("source_topic", "partition", "offset", "broker_ts", "raw_payload", *extra)
-    decoded = decode_envelopes(records) if not extra else records.select(
-        F.col("topic").alias("source_topic"),
-        "partition",
-        "offset",
-        F.col("timestamp").alias("broker_ts"),
-        F.col("value").cast("string").alias("raw_payload"),
-        *extra,
-    )
-    parsed = with_event_instant(parse_payload(decoded, schema, keep))
+    parsed = with_event_instant(parse_payload(decode_envelopes(records, extra), schema, keep))
     return validate(parsed, rules(F.col("event_instant"), finite_amounts))
 
 

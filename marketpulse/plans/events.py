@@ -30,10 +30,12 @@ def _payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def checked_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order record parsed and validated, with its rejection reason."""
     return ingest.checked_orders(_orders(spark, tables_dir))
 
 
 def checked_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payment record parsed and validated, with its rejection reason."""
     return ingest.checked_payments(_payments(spark, tables_dir))
 
 

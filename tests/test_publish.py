@@ -5,7 +5,6 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from marketpulse.functions.schemas import ENVELOPE_SCHEMA
 from marketpulse.operators import ingest, publish, scenarios
 from marketpulse.plans import events, publishing
 

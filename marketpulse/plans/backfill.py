@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketpulse import config
 from marketpulse.functions.schemas import (
@@ -30,6 +31,15 @@ def _checked(order_records: DataFrame | None, payment_records: DataFrame | None)
     return orders, payments
 
 
+def _slim(checked: DataFrame) -> DataFrame:
+    """What the dead-letter write and the metrics need of parsed records:
+    the payload text only where the record is rejected (it is most of a
+    record's bytes), the event fields and the reason."""
+    return checked.withColumn(
+        "raw_payload", F.when(F.col("error_reason").isNotNull(), F.col("raw_payload"))
+    ).drop("schema_version")
+
+
 def _rejects(*checked: DataFrame | None) -> DataFrame:
     return ingest.union_rejects(*[ingest.rejected_events(c) for c in checked if c is not None])
 
@@ -47,9 +57,11 @@ def backfill_minute_metrics(
 
     Parsed records feed both the dead-letter write and the metrics, so they
     are kept (memory, then disk) for the two writes instead of being parsed
-    twice.  Returns the merged table as written.
+    twice; only rejected records keep their payload text in that copy.  A
+    lost copy is recomputed from the logs.  Returns the merged table as
+    written.
     """
-    orders, payments = _checked(order_records, payment_records)
+    orders, payments = (_slim(c) for c in _checked(order_records, payment_records))
     orders.persist(StorageLevel.MEMORY_AND_DISK)
     payments.persist(StorageLevel.MEMORY_AND_DISK)
     try:

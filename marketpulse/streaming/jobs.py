@@ -173,22 +173,23 @@ def start_dead_letter_sink(
     return _trigger(stream, available_now, processing_time).start()
 
 
-def await_all(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """Wait until every query ends; if one fails, stop the others and raise."""
+def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Wait until every query in ``queries`` ends; if one fails, stop the
+    others and raise its error.
+
+    Only these queries are watched, so other queries of the session, and
+    their failures, do not affect the run.
+    """
+    pending = list(queries)
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
-            for q in queries:
-                if not q.isActive and q.exception() is not None:
-                    raise q.exception()
-        for q in queries:
-            if q.exception() is not None:
-                raise q.exception()
+        while pending:
+            for query in list(pending):
+                if query.awaitTermination(poll_seconds):
+                    pending.remove(query)
     except BaseException:
-        for q in queries:
-            if q.isActive:
-                q.stop()
+        for query in queries:
+            if query.isActive:
+                query.stop()
         raise
 
 
@@ -273,4 +274,4 @@ class MarketplaceStreams:
 
     def run(self) -> None:
         """A bounded run: process all available input, then stop."""
-        await_all(self.spark, self.start(available_now=True))
+        await_all(self.start(available_now=True))

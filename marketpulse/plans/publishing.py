@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from marketpulse import config
 
 from marketpulse.operators import publish
 from marketpulse.plans import events
@@ -18,12 +21,23 @@ def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_run(spark: SparkSession, tables_dir: str, folder: str | None = None, bootstrap_servers: str | None = None) -> DataFrame:
     """Write the messages to their topics (Kafka, or one folder per topic) and
-    return the per-topic counts of the run."""
+    return the per-topic counts of the run.
+
+    The counts are observed while the write runs, so the messages are
+    computed once.
+    """
     messages = publish_events(spark, tables_dir)
     if folder is None and not bootstrap_servers:
         folder = f"{run_dir(spark, 'publish')}/topics"
-    topics.write_topic_records(publish.as_topic_records(messages), folder=folder, bootstrap_servers=bootstrap_servers)
-    return publish.publish_counts(messages)
+    sent = Observation("publish_counts")
+    observed = messages.observe(
+        sent,
+        F.count_if(F.col("topic") == config.ORDERS_TOPIC).alias("orders"),
+        F.count_if(F.col("topic") == config.PAYMENTS_TOPIC).alias("payments"),
+    )
+    topics.write_topic_records(publish.as_topic_records(observed), folder=folder, bootstrap_servers=bootstrap_servers)
+    counts = sent.get
+    return spark.createDataFrame([(counts["orders"], counts["payments"])], "orders bigint, payments bigint")
 
 
 def publish_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,6 +112,35 @@ def request_rate(
     )
 
 
+def error_rate(
+    requests: DataFrame,
+    spark: SparkSession,
+    start,
+    end,
+    window_seconds: int = config.RATE_WINDOW_SECONDS,
+    tick_seconds: int = config.TICK_SECONDS,
+) -> DataFrame:
+    """Per tick over the trailing window: requests, server errors (status
+    500 and above) and their share; 0.0 when there were no requests."""
+    per_step = (
+        distinct_requests(requests)
+        .groupBy(_step(F.col("ts"), tick_seconds).alias("step"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("status") >= 500).alias("_errors"))
+    )
+    per_tick = _fan_out(per_step, window_seconds, tick_seconds).groupBy("tick").agg(
+        F.sum("_n").alias("_n"), F.sum("_errors").alias("_errors")
+    )
+    grid = tick_grid(spark, start, end, tick_seconds)
+    n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
+    errors = F.coalesce(F.col("_errors"), F.lit(0)).cast("bigint")
+    return grid.join(per_tick, "tick", "left").select(
+        "ts",
+        n.alias("requests"),
+        errors.alias("errors"),
+        F.when(n > 0, errors / n).otherwise(F.lit(0.0)).alias("error_rate"),
+    )
+
+
 def histogram_quantile(q: float, cumulative: Column, total: Column, bounds: Sequence[float]) -> Column:
     """Quantile ``q`` from cumulative bucket counts, interpolating linearly
     inside the first bucket whose count reaches ``q * total``.

@@ -38,6 +38,11 @@ def request_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.request_rate(_requests(spark, tables_dir), spark, WINDOW_START, WINDOW_END)
 
 
+def request_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of server errors among requests over the trailing minute at every tick."""
+    return M.error_rate(_requests(spark, tables_dir), spark, WINDOW_START, WINDOW_END)
+
+
 def latency_p95(spark: SparkSession, tables_dir: str) -> DataFrame:
     """95th-percentile duration over the trailing five minutes, from buckets."""
     return M.latency_quantile_series(_requests(spark, tables_dir), WINDOW_START, WINDOW_END)
@@ -108,6 +113,14 @@ FROM ticks t LEFT JOIN requests r ON r.ts >= t.ts - INTERVAL 60 SECOND AND r.ts
 GROUP BY t.ts
 """
 
+REQUEST_ERROR_RATE_SQL = f"""
+WITH {_DISTINCT_REQUESTS}, {_TICKS}
+SELECT t.ts, count(r.ts) AS requests, count(CASE WHEN r.status >= 500 THEN 1 END) AS errors,
+       CASE WHEN count(r.ts) > 0 THEN count(CASE WHEN r.status >= 500 THEN 1 END) / count(r.ts) ELSE 0.0 END AS error_rate
+FROM ticks t LEFT JOIN requests r ON r.ts >= t.ts - INTERVAL 60 SECOND AND r.ts < t.ts
+GROUP BY t.ts
+"""
+
 LATENCY_P95_SQL = f"""
 WITH {_DISTINCT_REQUESTS}, {_TICKS}, {_BUCKETS},
 windowed AS (

@@ -264,13 +264,14 @@ def alert_episodes(firing: DataFrame, tick_seconds: int = config.TICK_SECONDS) -
 def latency_quantiles_by_path(
     requests: DataFrame,
     window: str = config.PRODUCT_WINDOW,
-    accuracy: int = 10_000,
+    accuracy: int = 1_000,
 ) -> DataFrame:
     """Median, 95th and 99th percentile duration per path and window.
 
     Quantile sketches merge across tasks, so a path carrying most of the
-    traffic is still summarised per task first; with ``accuracy`` 10,000 the
-    rank error stays within 1/10,000 of the count.
+    traffic is still summarised per task first.  ``accuracy`` 1,000 keeps the
+    rank error within 1/1,000 of the count, ten times inside a 1% band, while
+    each window's sketch stays small.
     """
     quantiles = F.percentile_approx("duration_s", [0.5, 0.95, 0.99], accuracy)
     return (

@@ -21,6 +21,8 @@ from marketpulse.functions.schemas import (
     PRODUCT_METRICS_SCHEMA,
 )
 from marketpulse.operators import dedup, ingest, metrics, serving, upsert
+from marketpulse.plans import events
+from marketpulse.plans import serving as serving_reads
 from marketpulse.session import pin_utc, run_dir
 from marketpulse.sources import dead_letter, tables
 
@@ -156,3 +158,30 @@ def backfilled_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfilled_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten top products served from the backfilled product table."""
     return serving.top_products(product_metrics_backfill(spark, tables_dir), config.TOP_PRODUCTS_DEFAULT_LIMIT)
+
+
+# Reference SQL (DuckDB) over the stored tables, used to check the jobs above:
+# every recomputed row, plus every stored row whose key was not recomputed.
+MINUTE_METRICS_BACKFILL_SQL = f"""
+WITH recomputed AS ({events.UNPIVOT_MINUTE_METRICS_SQL})
+SELECT * FROM recomputed
+UNION ALL
+SELECT m.* FROM minute_metrics m
+WHERE NOT EXISTS (
+    SELECT 1 FROM recomputed r WHERE r.window_start = m.window_start AND r.metric_name = m.metric_name
+)
+"""
+
+PRODUCT_METRICS_BACKFILL_SQL = f"""
+WITH recomputed AS ({events.PRODUCT_FIVE_MINUTE_METRICS_SQL})
+SELECT * FROM recomputed
+UNION ALL
+SELECT p.* FROM product_window_metrics p
+WHERE NOT EXISTS (
+    SELECT 1 FROM recomputed r
+    WHERE r.window_start = p.window_start AND r.window_end = p.window_end AND r.product_id = p.product_id
+)
+"""
+
+BACKFILLED_SUMMARY_SQL = serving_reads.summary_sql(f"({MINUTE_METRICS_BACKFILL_SQL})")
+BACKFILLED_TOP_PRODUCTS_SQL = serving_reads.top_products_sql(f"({PRODUCT_METRICS_BACKFILL_SQL})")

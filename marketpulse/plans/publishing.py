@@ -43,3 +43,11 @@ def publish_run(spark: SparkSession, tables_dir: str, folder: str | None = None,
 def publish_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many orders and payments a publish run sends; 0 when none."""
     return publish.publish_counts(publish_events(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) over the stored tables, used to check the counts job:
+# one message per deduplicated valid event.
+PUBLISH_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM ({events.DEDUP_ORDERS_SQL})) AS orders,
+       (SELECT count(*) FROM ({events.DEDUP_PAYMENTS_SQL})) AS payments
+"""

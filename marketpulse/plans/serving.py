@@ -34,28 +34,43 @@ def top_products(
 
 
 # Reference SQL (DuckDB) over the stored tables, used to check the jobs above.
-LATEST_METRIC_VALUES_SQL = """
+# The builders take the minute or product table as a relation, so the same
+# statements also state the reads over a backfilled table.
+def latest_metric_values_sql(minute_table: str = "minute_metrics") -> str:
+    return f"""
 SELECT metric_name, window_start, metric_value FROM (
     SELECT *, row_number() OVER (PARTITION BY metric_name ORDER BY window_start DESC) AS rn
-    FROM minute_metrics WHERE metric_name IN ('orders', 'revenue', 'payment_success_rate')
+    FROM {minute_table} WHERE metric_name IN ('orders', 'revenue', 'payment_success_rate')
 ) WHERE rn = 1
 """
 
-LATEST_SUMMARY_SQL = f"""
+
+def summary_sql(minute_table: str = "minute_metrics") -> str:
+    return f"""
 SELECT coalesce(max(metric_value) FILTER (WHERE metric_name = 'orders'), 0.0) AS orders,
        coalesce(max(metric_value) FILTER (WHERE metric_name = 'revenue'), 0.0) AS revenue,
        coalesce(max(metric_value) FILTER (WHERE metric_name = 'payment_success_rate'), 0.0) AS payment_success_rate
-FROM ({LATEST_METRIC_VALUES_SQL})
+FROM ({latest_metric_values_sql(minute_table)})
 """
 
-LATEST_PRODUCT_WINDOW_SQL = """
-SELECT * FROM product_window_metrics
-WHERE window_end = (SELECT max(window_end) FROM product_window_metrics)
+
+def latest_product_window_sql(product_table: str = "product_window_metrics") -> str:
+    return f"""
+SELECT * FROM {product_table}
+WHERE window_end = (SELECT max(window_end) FROM {product_table})
 """
 
-TOP_PRODUCTS_SQL = f"""
+
+def top_products_sql(product_table: str = "product_window_metrics", limit: int = 10) -> str:
+    return f"""
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_id) AS INTEGER) AS rank,
        product_id, order_count, revenue
-FROM ({LATEST_PRODUCT_WINDOW_SQL})
-ORDER BY rank LIMIT 10
+FROM ({latest_product_window_sql(product_table)})
+ORDER BY rank LIMIT {limit}
 """
+
+
+LATEST_METRIC_VALUES_SQL = latest_metric_values_sql()
+LATEST_SUMMARY_SQL = summary_sql()
+LATEST_PRODUCT_WINDOW_SQL = latest_product_window_sql()
+TOP_PRODUCTS_SQL = top_products_sql()

@@ -185,3 +185,12 @@ WHERE NOT EXISTS (
 
 BACKFILLED_SUMMARY_SQL = serving_reads.summary_sql(f"({MINUTE_METRICS_BACKFILL_SQL})")
 BACKFILLED_TOP_PRODUCTS_SQL = serving_reads.top_products_sql(f"({PRODUCT_METRICS_BACKFILL_SQL})")
+
+# One JSON object per reject, every copy; a null payload is left out.
+DEAD_LETTER_BACKFILL_SQL = f"""
+SELECT CAST(CASE WHEN raw_payload IS NULL
+                 THEN json_object('source_topic', source_topic, 'error_reason', error_reason)
+                 ELSE json_object('source_topic', source_topic, 'raw_payload', raw_payload, 'error_reason', error_reason)
+            END AS VARCHAR) AS value
+FROM ({events.UNION_REJECTS_SQL})
+"""

@@ -51,3 +51,34 @@ PUBLISH_COUNTS_SQL = f"""
 SELECT (SELECT count(*) FROM ({events.DEDUP_ORDERS_SQL})) AS orders,
        (SELECT count(*) FROM ({events.DEDUP_PAYMENTS_SQL})) AS payments
 """
+
+# The wire value of each deduplicated event: type and version first, the
+# type's fields in order, UTC time text with microseconds only when not zero,
+# and non-finite amounts as bare tokens.
+_WIRE_AMOUNT = """CASE WHEN isnan(amount) THEN 'NaN' WHEN amount = 'Infinity'::DOUBLE THEN 'Infinity'
+     WHEN amount = '-Infinity'::DOUBLE THEN '-Infinity' ELSE CAST(to_json(amount) AS VARCHAR) END"""
+_WIRE_TIME = """strftime(event_time, '%Y-%m-%dT%H:%M:%S')
+     || CASE WHEN epoch_us(event_time) % 1000000 <> 0
+             THEN '.' || lpad(CAST(((epoch_us(event_time) % 1000000) + 1000000) % 1000000 AS VARCHAR), 6, '0')
+             ELSE '' END || 'Z'"""
+
+
+def _text(column: str) -> str:
+    return f"CAST(to_json({column}) AS VARCHAR)"
+
+
+PUBLISH_EVENTS_SQL = f"""
+SELECT 'orders.v1' AS topic, order_id AS key,
+       '{{"event_type":"order","schema_version":1,"event_id":' || {_text('event_id')}
+       || ',"order_id":' || {_text('order_id')} || ',"user_id":' || {_text('user_id')}
+       || ',"product_id":' || {_text('product_id')} || ',"amount":' || {_WIRE_AMOUNT}
+       || ',"region":' || {_text('region')} || ',"event_time":"' || {_WIRE_TIME} || '"}}' AS value
+FROM ({events.DEDUP_ORDERS_SQL})
+UNION ALL
+SELECT 'payments.v1', order_id,
+       '{{"event_type":"payment","schema_version":1,"event_id":' || {_text('event_id')}
+       || ',"payment_id":' || {_text('payment_id')} || ',"order_id":' || {_text('order_id')}
+       || ',"status":' || {_text('status')} || ',"amount":' || {_WIRE_AMOUNT}
+       || ',"event_time":"' || {_WIRE_TIME} || '"}}'
+FROM ({events.DEDUP_PAYMENTS_SQL})
+"""

@@ -43,3 +43,19 @@ def reconcile_payments(orders: DataFrame, payments: DataFrame, tolerance: float
     return joined.select(
         "event_id", "payment_id", "order_id", "status", "amount", "order_amount", issue.alias("issue")
     ).where(F.col("issue").isNotNull())
+
+
+def orphan_payment_minutes(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per event-time minute: payments whose order never arrived and their
+    total amount, so the reconciliation backlog can be followed over time.
+
+    Only order ids are needed from the order side, reduced to distinct ids
+    before the anti join.
+    """
+    known = orders.select("order_id").distinct()
+    orphans = payments.join(known, "order_id", "left_anti")
+    return (
+        orphans.groupBy(F.window("event_time", "1 minute").alias("w"))
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
+        .select(F.col("w.start").alias("window_start"), "payments", "amount")
+    )

@@ -155,6 +155,11 @@ def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.reconcile_payments(dedup_orders(spark, tables_dir), dedup_payments(spark, tables_dir))
 
 
+def orphan_payment_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute, deduplicated payments whose order never arrived, and their amount."""
+    return reconcile.orphan_payment_minutes(dedup_orders(spark, tables_dir), dedup_payments(spark, tables_dir))
+
+
 def check_event_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events the producer's write-side contract would refuse."""
     return quality.contract_violations(checked_orders(spark, tables_dir), with_status=False).unionByName(
@@ -320,6 +325,12 @@ checked AS (
 )
 SELECT * FROM checked WHERE issue IS NOT NULL
 """
+ORPHAN_PAYMENT_MINUTES_SQL = f"""
+SELECT time_bucket(INTERVAL 1 MINUTE, p.event_time) AS window_start, count(*) AS payments, sum(p.amount) AS amount
+FROM {_DEDUP_PAYMENTS} p
+WHERE NOT EXISTS (SELECT 1 FROM {_DEDUP_ORDERS} o WHERE o.order_id = p.order_id)
+GROUP BY 1
+"""
 _ZONED_SQL = r"regexp_matches(event_time, '(Z|[+-]\d{2}:\d{2})$')"
 CHECK_EVENT_CONTRACT_SQL = f"""
 SELECT source_topic, partition, "offset",

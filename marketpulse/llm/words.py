@@ -83,7 +83,7 @@ class Texts:
     def spans_hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte span, equal for equal bytes wherever they stand."""
         size = len(self.bytes)
-        length = 1 << max(20, int(size).bit_length())
+        length = 1 << max(20, int(size - 1).bit_length())
         up, down = _powers(length)
         if self._sums is None:
             codes = (_LOWER_CODES if self._lower else _BYTE_CODES)[self.bytes]

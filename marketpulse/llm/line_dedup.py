@@ -1,8 +1,8 @@
 """Fuzzy removal of repeated lines, with DataFrame operations only.
 
 Lines are normalised (case, digits, punctuation and spacing don't count) and get a 64-bit SimHash of their words.
-Two lines whose hashes differ in at most three bits agree in two of five blocks, so lines are joined on every pair
-of blocks. What meets is compared by its bits and then by edit distance. Of every connected group of lines the
+Two lines whose hashes differ in at most two bits agree in two of four blocks, so lines are joined on every pair
+of blocks; each pair has 32 bits, which keeps unrelated lines apart also in a large corpus. What meets is compared by its bits and then by edit distance, counted in words. Of every connected group of lines the
 first occurrence stays.
 """
 
@@ -18,16 +18,18 @@ from marketpulse.llm.components import connected_components
 from marketpulse.llm.storage import stored
 
 MIN_WORDS = 5
-MAX_BITS = 3
+MAX_BITS = 2
 MIN_SIMILARITY = 0.8
 
 #: First bit and length of each block of the hash.
-_BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+_BLOCKS = ((0, 16), (16, 16), (32, 16), (48, 16))
+#: The most words of a line that a 16-digit counter can count.
+_COUNTED = 32_000
 
 
 def normalise(line: Column) -> Column:
     letters = F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")
-    return F.trim(F.regexp_replace(letters, r"\p{N}+", "0"))
+    return F.trim(F.translate(letters, "123456789", "000000000"))
 
 
 def _once(value: Column, name: str) -> Column:
@@ -35,35 +37,31 @@ def _once(value: Column, name: str) -> Column:
     return F.explode(F.array(value)).alias(name)
 
 
-def _counters(words: Column, width: int) -> Column:
-    """How many words have each bit set, as `width` long numbers that hold 64 / width counters of `width` bits."""
-    lanes = sum(1 << at for at in range(0, 64, width))
-    lanes -= (lanes >> 63) << 64
-    empty = F.struct(*(F.lit(0).cast("long").alias(f"c{k}") for k in range(width)))
-    hashed = F.transform(words, lambda w: F.xxhash64(w))
-    return F.aggregate(hashed, empty, lambda acc, h: F.struct(*(
-        (acc[f"c{k}"] + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(lanes))).alias(f"c{k}") for k in range(width)
-    )))
+def simhashes(lines: DataFrame) -> DataFrame:
+    """The `simhash` of each key, from rows of (key, line) with normalised lines.
 
-
-def _majority(counters: str, words: Column, width: int) -> Column:
-    mask = (1 << width) - 1
+    A bit is set when more than half of the words have it in their hash. Four bits are counted in one long number,
+    16 binary digits each, so 16 sums count all 64. Of a line with more words than a counter can hold, every
+    second (third, ...) word counts.
+    """
+    words = lines.select("key", F.posexplode(F.split("line", " ")).alias("at", "word"), F.size(F.split("line", " ")).alias("size"))
+    hashed = words.where(F.col("at") % F.ceil(F.col("size") / _COUNTED) == 0).select("key", F.xxhash64("word").alias("hash"))
+    every_16th = F.lit(sum(1 << at for at in range(0, 64, 16)))
+    counts = hashed.groupBy("key").agg(
+        F.count("*").alias("words"),
+        *(F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(every_16th)).alias(f"c{k}") for k in range(16)),
+    )
     bits = (
-        F.shiftleft((F.shiftrightunsigned(F.col(f"{counters}.c{k}"), at).bitwiseAND(F.lit(mask)) * 2 > words).cast("long"), at + k)
-        for at in range(0, 64, width) for k in range(width)
+        F.shiftleft((F.shiftrightunsigned(f"c{k}", at).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("words")).cast("long"), at + k)
+        for at in range(0, 64, 16) for k in range(16)
     )
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+    return counts.select("key", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("simhash"))
 
 
-def with_simhash(lines: DataFrame) -> DataFrame:
-    """Add `simhash` to rows with `line`, a normalised line. Counters are as wide as the longest lines need."""
-    split = lines.withColumn("words", F.split("line", " "))
-    short = F.size("words") < 128
-    counted = split.select(
-        "*", _once(F.struct(F.when(short, _counters(F.col("words"), 8)).alias("short"), F.when(~short, _counters(F.col("words"), 32)).alias("long")), "counts")
-    )
-    found = F.when(short, _majority("counts.short", F.size("words"), 8)).otherwise(_majority("counts.long", F.size("words"), 32))
-    return counted.withColumn("simhash", found).drop("words", "counts")
+def _as_letters(line: Column) -> Column:
+    """One character for each word, chosen by its hash, so that edit distance counts words."""
+    codes = F.transform(F.split(line, " "), lambda w: F.hex(F.lit(0x4E00) + F.pmod(F.xxhash64(w), F.lit(20_000))))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -75,7 +73,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _near(pairs: DataFrame, kinds: DataFrame) -> DataFrame:
     """Those pairs (a, b) of different lines whose texts are similar; only lines that are in a pair are read again."""
     needed = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    texts = stored(kinds.join(needed, "key", "left_semi").select("key", "line"), "candidate-lines")
+    texts = stored(kinds.join(needed, "key", "left_semi").select("key", _as_letters(F.col("line")).alias("line")), "candidate-lines")
     both = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a").join(
         texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b"
     )
@@ -94,14 +92,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = _lines(docs)
     kinds = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("count"), F.first("line").alias("line"))
-    kinds = stored(with_simhash(kinds), "line-kinds")
+    kinds = stored(kinds, "line-kinds")
+    hashes = stored(simhashes(kinds.select("key", "line")), "line-hashes")
 
     blocks = [F.shiftrightunsigned("simhash", at).bitwiseAND(F.lit((1 << size) - 1)) for at, size in _BLOCKS]
     keys = F.explode(F.array(*(
-        F.shiftleft(blocks[i], 20).bitwiseOR(blocks[j]).bitwiseOR(F.lit(k << 40))
+        F.shiftleft(blocks[i], 16).bitwiseOR(blocks[j]).bitwiseOR(F.lit(k << 40))
         for k, (i, j) in enumerate(combinations(range(len(blocks)), 2))
     ))).alias("bucket")
-    placed = kinds.select("key", "simhash", keys)
+    placed = hashes.select("key", "simhash", keys)
     leaders = placed.groupBy("bucket").agg(F.min(F.struct("key", "simhash")).alias("leader"), F.count("*").alias("lines")).where("lines > 1")
     met = stored(placed.join(leaders.select("bucket", "leader"), "bucket"), "line-buckets")
     close = F.bit_count(F.col("simhash").bitwiseXOR(F.col("other"))) <= MAX_BITS

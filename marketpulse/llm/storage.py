@@ -10,5 +10,5 @@ from marketpulse.session import run_dir
 def stored(frame: DataFrame, job: str) -> DataFrame:
     """Write a table and read it back: later steps start from the files, also after executors are lost."""
     path = run_dir(frame.sparkSession, job)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

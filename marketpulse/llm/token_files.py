@@ -11,6 +11,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,8 +64,6 @@ class Encoder:
                 start = end + 1
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS:
-            self._known = {}
         known = self._known
         table = [known.get(x) for x in pieces]
         missing = [i for i, x in enumerate(table) if x is None]
@@ -76,6 +75,9 @@ class Encoder:
         self._learn([x for x in new if not x[-1].isspace()])
         for i, words in zip(missing, split):
             table[i] = b"".join([known[x] for x in words])
+        if len(known) > _CACHED_WORDS:
+            for x in new:
+                del known[x]
         return table
 
     def __call__(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -101,6 +103,12 @@ class Encoder:
         return np.frombuffer(taken.buffers()[2], self.dtype)[: int(lengths.sum())], lengths
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks of a worker process, with the words it has learnt."""
+    return Encoder(tokenizer_json)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, shard_tokens: int = SHARD_TOKENS) -> None:
     """Encode every text of `docs` and write the shards below `path`, in ascending doc_id order.
 
@@ -111,7 +119,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, shard_tok
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(shared.value)
+        encode = _encoder(shared.value)
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
         shard = size = 0
 

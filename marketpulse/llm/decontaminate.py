@@ -65,11 +65,17 @@ def rare_terms(docs: DataFrame, items: DataFrame, count: int = RARE_TERMS) -> Da
 
 
 def _alignments(seeds: DataFrame, rare: DataFrame, shift: Column) -> DataFrame:
-    """Where all chosen words of at least one window of an item were found with the same shift."""
-    windows = rare.groupBy("item_id").agg(F.collect_set("places").alias("windows"))
-    found = seeds.select("doc_id", "item_id", "place", shift.alias("shift")).groupBy("doc_id", "item_id", "shift")
+    """Where all chosen words of at least one window of an item were found with the same shift.
+
+    Most alignments have one chance hit: counting the hits first leaves few whose words need a closer look.
+    """
+    windows = rare.groupBy("item_id").agg(F.collect_set("places").alias("windows"), F.min(F.size("places")).alias("least"))
+    keys = ["doc_id", "item_id", "shift"]
+    found = seeds.select("doc_id", "item_id", "place", shift.alias("shift"))
+    dense = found.groupBy(*keys).count().join(windows.select("item_id", "least"), "item_id").where("count >= least").select(*keys)
     complete = F.exists("windows", lambda places: F.size(F.array_except(places, "found")) == 0)
-    return found.agg(F.collect_set("place").alias("found")).join(windows, "item_id").where(complete).select("doc_id", "item_id", "shift")
+    places = found.join(dense, keys, "left_semi").groupBy(*keys).agg(F.collect_set("place").alias("found"))
+    return places.join(windows, "item_id").where(complete).select(*keys)
 
 
 def find_matches(

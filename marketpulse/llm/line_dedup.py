@@ -44,7 +44,8 @@ def simhashes(lines: DataFrame) -> DataFrame:
     16 binary digits each, so 16 sums count all 64. Of a line with more words than a counter can hold, every
     second (third, ...) word counts.
     """
-    words = lines.select("key", F.posexplode(F.split("line", " ")).alias("at", "word"), F.size(F.split("line", " ")).alias("size"))
+    sized = lines.select("key", "line", F.size(F.split("line", " ")).alias("size"))
+    words = sized.select("key", "size", F.posexplode(F.split("line", " ")).alias("at", "word"))
     hashed = words.where(F.col("at") % F.ceil(F.col("size") / _COUNTED) == 0).select("key", F.xxhash64("word").alias("hash"))
     every_16th = F.lit(sum(1 << at for at in range(0, 64, 16)))
     counts = hashed.groupBy("key").agg(

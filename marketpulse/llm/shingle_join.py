@@ -5,8 +5,8 @@ Documents are sets of shingles ("tokens"). The join finds every two sets whose J
 1. Tokens are counted over the corpus. A set in which more than a fifth of the tokens occur nowhere else has no
    partner. Any other set keeps its shared tokens and, of these, the rarest few: two similar sets always have one
    of their rarest tokens in common.
-2. Similar sets are put into groups: each set is compared with a few leaders, drawn by lot among the sets
-   with the same rare token, and sets linked this way form groups of bounded size.
+2. Similar sets are put into groups: each set is compared with a few leaders: of the sets with the same rare
+   token the one with the fewest tokens of its own, most likely the origin of the copies. Sets linked this way form groups of bounded size.
 3. The token-group matrix holds the union of each group's tokens. Where sets that aren't connected yet share a
    rare token, the overlap of a set with a group's union bounds its overlap with every member, so only groups
    that reach the bound are opened and their members compared.
@@ -219,8 +219,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = stored(documents.where("tokens is not null").select("set_key", "size", "tokens", "rarest").dropDuplicates(["set_key"]), "sets")
 
     chosen = F.slice(F.array_sort("rarest"), 1, LEADERS)
-    near = sets.select("set_key", F.explode(chosen).alias("token"))
-    draw = F.struct(F.xxhash64("set_key", "token"), "set_key")
+    own = (F.col("size") - F.octet_length("tokens") / 8).alias("own")
+    near = sets.select("set_key", own, F.explode(chosen).alias("token"))
+    draw = F.struct("own", F.xxhash64("set_key", "token"), "set_key")
     leaders = near.groupBy("token").agg(F.min(draw)["set_key"].alias("b"), F.count("*").alias("sets")).where("sets > 1")
     pairs = near.join(leaders, "token").where("set_key != b").select(F.col("set_key").alias("a"), "b").distinct()
     links = stored(_links(pairs, sets), "leader-links")

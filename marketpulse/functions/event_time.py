@@ -13,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of an accepted event_time: date, then optional time, fraction and zone.
-ISO_EVENT_TIME = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?$"
+ISO_EVENT_TIME = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?\z"
 
 # Shape of text that carries its own zone: Z or a numeric offset at the end.
-ZONED_TEXT = r"(Z|[+-]\d{2}:\d{2})$"
+ZONED_TEXT = r"(Z|[+-]\d{2}:\d{2})\z"
 
 _CANONICAL_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -24,9 +24,10 @@ _CANONICAL_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def parse_event_time(text: Column) -> Column:
     """The UTC instant named by ``text``, or null when it is not accepted.
 
-    The parts are rebuilt into one canonical form with an explicit zone, so the
-    session time zone never changes the result, and parsed with a strict
-    calendar so impossible dates give null instead of an error.
+    The parts are rebuilt into one canonical form and read as UTC, so the
+    session time zone never changes the result, with a strict calendar so
+    impossible dates give null instead of an error.  The offset is subtracted
+    afterwards, because Spark's own zones end at 18 hours.
     """
     date = F.regexp_extract(text, ISO_EVENT_TIME, 1)
     clock = F.regexp_extract(text, ISO_EVENT_TIME, 2)
@@ -38,12 +39,12 @@ def parse_event_time(text: Column) -> Column:
         F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
         F.lit("."),
         F.rpad(fraction, 6, "0"),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
-    )
-    return F.when(
-        text.rlike(ISO_EVENT_TIME),
-        F.try_to_timestamp(canonical, F.lit(_CANONICAL_PATTERN)),
+        F.lit("Z"),
     )
+    minutes = F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int")
+    ahead = F.when(zone.startswith("-"), -minutes).otherwise(F.coalesce(minutes, F.lit(0)))
+    local = F.try_to_timestamp(canonical, F.lit(_CANONICAL_PATTERN))
+    return F.when(text.rlike(ISO_EVENT_TIME), local - F.make_dt_interval(mins=ahead))
 
 
 def is_zoned_text(text: Column) -> Column:

@@ -35,18 +35,41 @@ def decode_envelopes(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame
     )
 
 
+def _once(value: Column, name: str) -> Column:
+    """Compute a value once per row: behind a generator the optimizer cannot
+    copy it into each place of use."""
+    return F.explode(F.array(value)).alias(name)
+
+
+def _text(value: Column) -> Column:
+    """A JSON string or number as text; true, false, objects and arrays are null."""
+    scalar = F.schema_of_variant(value).rlike("^(STRING|BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(scalar, F.try_variant_get(value, "$", "string"))
+
+
 def parse_payload(decoded: DataFrame, schema: T.StructType, keep: Sequence[str]) -> DataFrame:
     """Read ``raw_payload`` leniently against ``schema``: unknown fields are
     ignored, a field of the wrong type is null, and a payload that is null,
     malformed or not a JSON object gives null in every field.
 
-    The parse runs inside a generator so that it is evaluated once per row;
-    a plain struct projection would let the optimizer copy ``from_json`` into
-    every field reference.
+    The JSON reader stops after the first complete value, so the payload is
+    read as the only element of an array with a marker behind it: text after
+    the object, a second object or a missing bracket leaves the marker out of
+    place, and the payload counts as malformed.
     """
-    parsed = F.explode(F.array(F.from_json("raw_payload", schema))).alias("_event")
-    fields = [F.col(f"_event.{name}").alias(name) for name in schema.fieldNames()]
-    return decoded.select(*keep, parsed).select(*keep, *fields)
+    read = T.StructType([
+        T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in schema.fields
+    ])
+    framed = T.StructType([T.StructField("v", T.ArrayType(read)), T.StructField("_end", T.BooleanType())])
+    text = F.concat(F.lit('{"v":['), F.col("raw_payload"), F.lit('],"_end":true}'))
+    parsed = decoded.select(*keep, _once(F.from_json(text, framed, {"allowSingleQuotes": "false"}), "_read"))
+    whole = F.when(F.col("_read._end") & (F.size("_read.v") == 1), F.get("_read.v", F.lit(0)))
+    parsed = parsed.select(*keep, whole.alias("_found"))
+    fields = [
+        (_text(F.col(f"_found.{f.name}")) if f.dataType == T.StringType() else F.col(f"_found.{f.name}")).alias(f.name)
+        for f in schema.fields
+    ]
+    return parsed.select(*keep, _once(F.struct(*fields), "_event")).select(*keep, "_event.*")
 
 
 def validate(parsed: DataFrame, rules: Sequence[R.Rule]) -> DataFrame:

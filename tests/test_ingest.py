@@ -33,8 +33,8 @@ ORDER_CASES = [
     (changed(BASE_ORDER, amount=-1), "amount must be positive"),
     (changed(BASE_ORDER, amount=-1, region=...), "missing region"),
     (changed(BASE_ORDER, amount=10.0), None),
-    (changed(BASE_ORDER).replace("19.99", "NaN"), None),
-    (changed(BASE_ORDER).replace("19.99", "Infinity"), None),
+    (changed(BASE_ORDER).replace(str(BASE_ORDER["amount"]), "NaN"), None),
+    (changed(BASE_ORDER).replace(str(BASE_ORDER["amount"]), "Infinity"), None),
     (changed(BASE_ORDER, event_time="2026-10-01"), None),
     (changed(BASE_ORDER, event_time="2026-10-01 12:00:00"), None),
     (changed(BASE_ORDER, event_time="2026-10-01T12:00:00+02:00"), None),
@@ -97,8 +97,32 @@ def test_number_fields_read_as_text_and_wrong_types_as_null(spark):
     assert parsed.event_id == "7"
     assert parsed.schema_version is None
     assert parsed.amount is None
-    assert parsed.region == "true"
-    assert parsed.order_id == "ord-1"
+    assert parsed.region is None
+    assert parsed.order_id == BASE_ORDER["order_id"]
+
+
+def test_payloads_that_are_not_one_whole_object_are_null(spark):
+    """Deliberately broken payloads, made up for the test."""
+    good = changed(BASE_ORDER)
+    broken = [good + "xyz", good + good, good + "," + good, good.replace('"', "'"), good[:-1], f"[{good}]", "7", "", "null", None]
+    decoded = ingest.decode_envelopes(envelopes(spark, [good, f" {good} \n", *broken]))
+    rows = ingest.parse_payload(decoded, ingest.ORDER_SCHEMA, ("offset",)).orderBy("offset").collect()
+    assert [r.order_id for r in rows] == [BASE_ORDER["order_id"]] * 2 + [None] * len(broken)
+    assert all(value is None for r in rows[2:] for value in r[1:])
+
+
+def test_objects_and_arrays_are_no_text(spark):
+    payloads = [changed(BASE_ORDER, region=x) for x in ({"a": 1}, [1], False, 3)]
+    decoded = ingest.decode_envelopes(envelopes(spark, payloads))
+    rows = ingest.parse_payload(decoded, ingest.ORDER_SCHEMA, ("offset",)).orderBy("offset").collect()
+    assert [r.region for r in rows] == [None, None, None, "3"]
+
+
+def test_event_time_ends_with_its_text_and_takes_any_offset(spark):
+    times = ["2026-03-04T05:06:07Z\n", "2026-03-04T05:06:07+19:00", "2026-03-04T05:06:07-00:30"]
+    records = envelopes(spark, [changed(BASE_ORDER, event_time=t) for t in times])
+    rows = ingest.checked_orders(records).orderBy("offset").collect()
+    assert [r.event_instant for r in rows] == [None, dt.datetime(2026, 3, 3, 10, 6, 7), dt.datetime(2026, 3, 4, 5, 36, 7)]
 
 
 def test_parse_runs_from_json_once(spark, small_tables):
@@ -159,8 +183,8 @@ def test_rejects_keep_the_payload_untouched(spark, case):
 
 
 def test_finite_amount_rule_is_optional(spark):
-    payloads = [changed(BASE_ORDER).replace("19.99", "NaN"), changed(BASE_ORDER).replace("19.99", "-Infinity"),
-                changed(BASE_ORDER).replace("19.99", "Infinity")]
+    payloads = [changed(BASE_ORDER).replace(str(BASE_ORDER["amount"]), "NaN"), changed(BASE_ORDER).replace(str(BASE_ORDER["amount"]), "-Infinity"),
+                changed(BASE_ORDER).replace(str(BASE_ORDER["amount"]), "Infinity")]
     records = envelopes(spark, payloads)
     default = [r.error_reason for r in ingest.checked_orders(records).orderBy("offset").collect()]
     strict = [r.error_reason for r in ingest.checked_orders(records, finite_amounts=True).orderBy("offset").collect()]

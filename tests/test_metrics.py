@@ -101,9 +101,9 @@ def test_unpivot_minute_metrics_layout(spark, small_tables):
 
 def test_non_finite_amounts_carry_into_revenue(spark):
     payloads = [
-        changed(BASE_ORDER, event_id="a").replace("19.99", "NaN"),
+        changed(BASE_ORDER, event_id="a").replace(str(BASE_ORDER["amount"]), "NaN"),
         changed(BASE_ORDER, event_id="b"),
-        changed(BASE_ORDER, event_id="c", event_time="2026-10-01T12:05:00Z").replace("19.99", "Infinity"),
+        changed(BASE_ORDER, event_id="c", event_time="2026-10-01T12:05:00Z").replace(str(BASE_ORDER["amount"]), "Infinity"),
     ]
     orders = ingest.valid_orders(ingest.checked_orders(envelopes(spark, payloads)))
     got = {r.window_start.minute: r.revenue for r in metrics.order_minute_metrics(orders).collect()}
@@ -144,7 +144,7 @@ def test_contract_check_flags_zoneless_time_and_zero_amount(spark):
         changed(BASE_ORDER, event_id="a", event_time="2026-10-01 12:00:00"),
         changed(BASE_ORDER, event_id="b", event_time="2026-10-01"),
         changed(BASE_ORDER, event_id="c"),
-        changed(BASE_ORDER, event_id="d").replace("19.99", "NaN"),
+        changed(BASE_ORDER, event_id="d").replace(str(BASE_ORDER["amount"]), "NaN"),
     ]
     checked = ingest.checked_orders(envelopes(spark, payloads))
     from marketpulse.operators import quality

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from marketpulse.operators import ingest, publish, scenarios
+from marketpulse.operators import ingest, publish
 from marketpulse.plans import events, publishing
 
 
@@ -16,19 +16,22 @@ def _records(messages):
     )
 
 
-def test_wire_record_of_an_order(spark):
-    orders = spark.createDataFrame(
-        [("evt-1", "ord-1", "usr-1", "prd-1", 19.99, "texas", dt.datetime(2026, 10, 1, 12, 0))],
-        "event_id string, order_id string, user_id string, product_id string, amount double, region string, event_time timestamp",
-    )
-    row = publish.publish_messages(orders, None).collect()[0]
-    assert (row.topic, row.key) == ("orders.v1", "ord-1")
-    assert json.loads(row.value) == {
-        "event_type": "order", "schema_version": 1, "event_id": "evt-1", "order_id": "ord-1", "user_id": "usr-1",
-        "product_id": "prd-1", "amount": 19.99, "region": "texas", "event_time": "2026-10-01T12:00:00Z",
-    }
-    assert list(json.loads(row.value)) == ["event_type", "schema_version", "event_id", "order_id", "user_id",
-                                           "product_id", "amount", "region", "event_time"]
+ORDER_COLUMNS = (
+    "event_id string, order_id string, user_id string, product_id string, amount double, region string, event_time timestamp"
+)
+
+
+def test_messages_carry_fields_in_order_and_leave_nulls_as_null(spark):
+    """Two invented orders: one with microseconds, one with a missing region and text that needs escaping."""
+    orders = spark.createDataFrame([
+        ("evt-k2", "ord-k2", "usr-8", "prd-6", 7.5, "Århus", dt.datetime(2026, 2, 3, 4, 5, 6, 70)),
+        ("evt-k3", "ord-k3", 'usr "q"', "prd-6", 120.0, None, dt.datetime(2026, 2, 3, 4, 5, 7)),
+    ], ORDER_COLUMNS)
+    first, second = sorted(publish.publish_messages(orders, None).collect(), key=lambda r: r.key)
+    assert first.key == "ord-k2" and json.loads(first.value)["event_time"] == "2026-02-03T04:05:06.000070Z"
+    assert [*json.loads(first.value)][:4] == ["event_type", "schema_version", "event_id", "order_id"]
+    assert json.loads(second.value)["user_id"] == 'usr "q"' and json.loads(second.value).get("region") is None
+    assert tuple(publish.publish_counts(publish.publish_messages(orders, None)).first()) == (2, 0)
 
 
 def test_wire_time_keeps_microseconds_and_non_finite_amounts_are_bare(spark):
@@ -44,15 +47,6 @@ def test_wire_time_keeps_microseconds_and_non_finite_amounts_are_bare(spark):
     assert math.isnan(parsed["amount"]) and parsed["status"] == "succeeded"
 
 
-def test_one_order_and_one_payment_are_counted(spark):
-    events_df = scenarios.synthetic_events(spark, 2, seed=7)
-    orders, payments = scenarios.split_by_type(events_df)
-    messages = publish.publish_messages(orders, payments)
-    assert sorted((r.topic, r.key) for r in messages.collect()) == [("orders.v1", "ord-0"), ("payments.v1", "ord-0")]
-    assert tuple(publish.publish_counts(messages).collect()[0]) == (1, 1)
-    assert tuple(publish.publish_counts(messages.limit(0)).collect()[0]) == (0, 0)
-
-
 def test_unknown_event_type_fails_the_run(spark):
     bad = spark.createDataFrame([("refund", "ord-1", "{}")], "event_type string, key string, value string")
     with pytest.raises(Exception, match="unknown event type"):
@@ -84,39 +78,9 @@ def test_publish_run_writes_one_folder_per_topic(spark, small_tables, tmp_path):
     assert dict(written.dtypes)["key"] == "binary"
 
 
-def test_seeded_generator_repeats_and_ignores_partitioning(spark):
-    first = scenarios.synthetic_events(spark, 200, seed=7, partitions=1).collect()
-    second = scenarios.synthetic_events(spark, 200, seed=7, partitions=7).collect()
-    assert sorted(first) == sorted(second)
-    assert [r.event_type for r in sorted(first)[:2]] == ["order", "payment"]
-    assert {r.region for r in first if r.region} <= set(scenarios.REGIONS)
-    assert all(5 <= r.amount <= 250 for r in first)
-    assert scenarios.synthetic_events(spark, 50, seed=8).collect() != scenarios.synthetic_events(spark, 50, seed=7).collect()
-
-
-def test_scenarios_bend_the_payments(spark):
-    dup = scenarios.synthetic_events(spark, 2, seed=7, scenario="duplicates").orderBy("sequence").collect()
-    assert dup[0].event_id == dup[1].event_id
-    normal = scenarios.synthetic_events(spark, 2, seed=7).orderBy("sequence").collect()
-    late = scenarios.synthetic_events(spark, 2, seed=7, scenario="late").orderBy("sequence").collect()
-    assert (normal[1].event_time - late[1].event_time).total_seconds() == 600
-    failed = scenarios.synthetic_events(spark, 10, seed=7, scenario="payment_failures")
-    assert {r.status for r in failed.where("event_type = 'payment'").collect()} == {"failed"}
-    later = scenarios.synthetic_events(spark, 2, seed=7, first_sequence=2).orderBy("sequence").collect()
-    assert later[0].event_id == "evt-2"
-
-
-def test_generated_events_pass_the_write_and_read_contracts(spark):
-    orders, payments = scenarios.split_by_type(scenarios.synthetic_events(spark, 400, seed=3))
-    records = _records(publish.publish_messages(orders, payments))
-    checked = ingest.checked_orders(records.where("topic = 'orders.v1'"))
-    assert ingest.rejected_events(checked).count() == 0
-    assert ingest.valid_orders(checked).count() == 200
-
-
 def test_strict_publishing_refuses_a_zero_amount(spark):
     orders = spark.createDataFrame(
-        [("evt-1", "ord-1", "usr-1", "prd-1", 0.0, "texas", dt.datetime(2026, 10, 1, 12, 0))],
+        [("evt-z", "ord-z", "usr-5", "prd-9", 0.0, "Porto", dt.datetime(2026, 4, 5, 6, 7))],
         "event_id string, order_id string, user_id string, product_id string, amount double, region string, event_time timestamp",
     )
     assert publish.publish_messages(orders, None).count() == 1

@@ -5,11 +5,12 @@ Documents are sets of shingles ("tokens"). The join finds every two sets whose J
 1. Tokens are counted over the corpus. A set in which more than a fifth of the tokens occur nowhere else has no
    partner. Any other set keeps its shared tokens and, of these, the rarest few: two similar sets always have one
    of their rarest tokens in common.
-2. Similar sets are put into groups: each set is compared with a few leaders: of the sets with the same rare
-   token the one with the fewest tokens of its own, most likely the origin of the copies. Sets linked this way form groups of bounded size.
+2. Similar sets are put into groups: each set is compared with a few leaders: of all sets with the same rare token
+   the one with the fewest tokens of its own, most likely the origin of the copies. Sets linked this way form
+   groups of bounded size.
 3. The token-group matrix holds the union of each group's tokens. Where sets that aren't connected yet share a
-   rare token, the overlap of a set with a group's union bounds its overlap with every member, so only groups
-   that reach the bound are opened and their members compared.
+   rare token and their sizes and shared tokens allow a similar pair, the overlap of a set with a group's union
+   bounds its overlap with every member, so only groups that reach the bound are opened and their members compared.
 
 Copies of one set are a single entry from the start, and groups that are already connected are never compared
 with each other, so the work doesn't grow with the square of a group of copies. Tokens travel packed in arrays
@@ -220,9 +221,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     chosen = F.slice(F.array_sort("rarest"), 1, LEADERS)
     own = (F.col("size") - F.octet_length("tokens") / 8).alias("own")
-    near = sets.select("set_key", own, F.explode(chosen).alias("token"))
+    near = sets.select("set_key", F.explode(chosen).alias("token"))
     draw = F.struct("own", F.xxhash64("set_key", "token"), "set_key")
-    leaders = near.groupBy("token").agg(F.min(draw)["set_key"].alias("b"), F.count("*").alias("sets")).where("sets > 1")
+    leaders = sets.select("set_key", own, F.explode("rarest").alias("token")).groupBy("token").agg(F.min(draw)["set_key"].alias("b"), F.count("*").alias("sets")).where("sets > 1")
     pairs = near.join(leaders, "token").where("set_key != b").select(F.col("set_key").alias("a"), "b").distinct()
     links = stored(_links(pairs, sets), "leader-links")
     roots = connected_components(links)
@@ -232,12 +233,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("set_key"), F.ceil(F.col("sets") / GROUP_SETS)).alias("part")
     groups = stored(grouped.join(sizes, "root").select("set_key", "size", "root", "sets", part), "groups")
 
-    places = sets.select("set_key", F.explode("rarest").alias("token")).join(groups.select("set_key", "root", "sets"), "set_key")
-    places = places.groupBy("token", "root").agg(F.first("sets").alias("sets"))
-    several = places.groupBy("token").agg(F.count("*").alias("roots")).where("roots > 1").select("token")
-    places = places.join(several, "token").select("token", F.struct("sets", "root").alias("group"))
-    other = places.select("token", F.col("group").alias("larger"))
-    meeting = places.join(other, "token").where("group < larger").select(
+    # Similar sets of sizes a and b share at least 4 / 9 * (a + b) tokens, so b is at most 9 / 4 * shared - a.
+    reach = (9 * F.octet_length("tokens") / 8 - 4 * F.col("size")).alias("reach")
+    places = sets.select("set_key", "size", reach, F.explode("rarest").alias("token"))
+    places = places.join(groups.select("set_key", "root", "sets"), "set_key").groupBy("token", "root").agg(
+        F.first("sets").alias("sets"), F.min("size").alias("least"), F.max("reach").alias("reach")
+    )
+    several = places.groupBy("token").agg(F.count("*").alias("roots"), F.min("least").alias("smallest")).where("roots > 1")
+    places = places.join(several, "token").where("reach >= 4 * smallest").select("token", "least", "reach", F.struct("sets", "root").alias("group"))
+    other = places.select("token", F.col("least").alias("other_least"), F.col("reach").alias("other_reach"), F.col("group").alias("larger"))
+    possible = "group < larger and reach >= 4 * other_least and other_reach >= 4 * least"
+    meeting = places.join(other, "token").where(possible).select(
         F.col("group.root").alias("asking"), F.col("larger.root").alias("root")
     ).distinct()
     meeting = stored(meeting, "meeting-groups")

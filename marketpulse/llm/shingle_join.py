@@ -233,9 +233,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("set_key"), F.ceil(F.col("sets") / GROUP_SETS)).alias("part")
     groups = stored(grouped.join(sizes, "root").select("set_key", "size", "root", "sets", part), "groups")
 
-    # Similar sets of sizes a and b share at least 4 / 9 * (a + b) tokens, so b is at most 9 / 4 * shared - a.
-    reach = (9 * F.octet_length("tokens") / 8 - 4 * F.col("size")).alias("reach")
-    places = sets.select("set_key", "size", reach, F.explode("rarest").alias("token"))
+    # Similar sets of sizes a and b share at least 4 / 9 * (a + b) tokens. When the rarest of these is at this place
+    # of a set, only the tokens from there on can be shared, so b is at most 9 / 4 * their number - a.
+    places = sets.select("set_key", "size", F.octet_length("tokens").alias("bytes"), F.posexplode("rarest").alias("at", "token"))
+    places = places.select("set_key", "size", "token", (9 * (F.col("bytes") / 8 - F.col("at")) - 4 * F.col("size")).alias("reach"))
     places = places.join(groups.select("set_key", "root", "sets"), "set_key").groupBy("token", "root").agg(
         F.first("sets").alias("sets"), F.min("size").alias("least"), F.max("reach").alias("reach")
     )

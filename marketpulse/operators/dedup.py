@@ -9,15 +9,21 @@ combine) and a heavily repeated id never gathers all its copies in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DELIVERY_ORDER = ("broker_ts", "partition", "offset")
 
 
-def first_delivered(events: DataFrame, key: str = "event_id") -> DataFrame:
-    """Keep, per ``key``, the row delivered first (batch input only)."""
-    rest = [c for c in events.columns if c != key and c not in DELIVERY_ORDER]
+def first_delivered(events: DataFrame, key: str = "event_id", columns: Sequence[str] | None = None) -> DataFrame:
+    """Keep, per ``key``, the row delivered first (batch input only).
+
+    The aggregate carries whole rows, so Spark can't prune them: name in
+    ``columns`` what is used afterwards and only that is shuffled.
+    """
+    rest = [c for c in columns or events.columns if c != key and c not in DELIVERY_ORDER]
     ordered = list(DELIVERY_ORDER) + rest
     first = F.min(F.struct(*ordered)).alias("_first")
     return events.groupBy(key).agg(first).select(key, *[F.col(f"_first.{c}").alias(c) for c in ordered])

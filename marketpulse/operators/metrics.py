@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 
 from marketpulse import config
 
+# What each set of metrics reads of an event, for the steps before to carry no more.
+ORDER_MINUTE_COLUMNS = ("event_time", "amount")
+PAYMENT_MINUTE_COLUMNS = ("event_time", "status")
+PRODUCT_WINDOW_COLUMNS = ("event_time", "product_id", "amount")
+
 
 def order_minute_metrics(orders: DataFrame, window: str = config.MINUTE_WINDOW) -> DataFrame:
     """Per minute: number of orders and the sum of their amount (paid or not)."""

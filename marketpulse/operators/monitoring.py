@@ -76,6 +76,13 @@ def tick_grid(spark: SparkSession, start, end, tick_seconds: int = config.TICK_S
     )
 
 
+def _looked_at(requests: DataFrame, start, end, window_seconds: int) -> DataFrame:
+    """The requests in the trailing windows of the ticks in ``(start, end]``;
+    the bounds are constants, so the scan skips what lies outside them."""
+    first, last = _epoch_micros(start) - window_seconds * _MICROS, _epoch_micros(end)
+    return requests.where((F.col("ts") >= F.timestamp_micros(F.lit(first))) & (F.col("ts") < F.timestamp_micros(F.lit(last))))
+
+
 def _step(ts: Column, tick_seconds: int) -> Column:
     """Index of the grid step ``[k * tick, (k + 1) * tick)`` holding ``ts``."""
     return F.floor(F.unix_micros(ts) / F.lit(tick_seconds * _MICROS)).cast("bigint")
@@ -101,7 +108,7 @@ def request_rate(
 ) -> DataFrame:
     """Requests per second over the trailing window at every tick; 0.0 when idle."""
     per_step = (
-        distinct_requests(requests)
+        distinct_requests(_looked_at(requests, start, end, window_seconds))
         .groupBy(_step(F.col("ts"), tick_seconds).alias("step"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
@@ -123,7 +130,7 @@ def error_rate(
     """Per tick over the trailing window: requests, server errors (status
     500 and above) and their share; 0.0 when there were no requests."""
     per_step = (
-        distinct_requests(requests)
+        distinct_requests(_looked_at(requests, start, end, window_seconds))
         .groupBy(_step(F.col("ts"), tick_seconds).alias("step"))
         .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("status") >= 500).alias("_errors"))
     )
@@ -174,7 +181,7 @@ def latency_quantile_series(
     histogram bucket counts, at every tick in ``(start, end]`` with requests."""
     counts = [F.count_if(F.col("duration_s") <= F.lit(b)).alias(f"_le{i}") for i, b in enumerate(bounds)]
     per_step = (
-        distinct_requests(requests)
+        distinct_requests(_looked_at(requests, start, end, window_seconds))
         .groupBy(_step(F.col("ts"), tick_seconds).alias("step"))
         .agg(*counts, F.count(F.lit(1)).alias("_n"))
     )

@@ -74,8 +74,12 @@ def backfill_minute_metrics(
                 bootstrap_servers=dead_letter_servers,
             )
         new = metrics.long_minute_metrics(
-            metrics.order_minute_metrics(dedup.first_delivered(ingest.valid_orders(orders))),
-            metrics.payment_minute_metrics(dedup.first_delivered(ingest.valid_payments(payments))),
+            metrics.order_minute_metrics(
+                dedup.first_delivered(ingest.valid_orders(orders), columns=metrics.ORDER_MINUTE_COLUMNS)
+            ),
+            metrics.payment_minute_metrics(
+                dedup.first_delivered(ingest.valid_payments(payments), columns=metrics.PAYMENT_MINUTE_COLUMNS)
+            ),
         )
         merged = upsert.upsert(stored.select(*MINUTE_METRICS_SCHEMA.fieldNames()), new, MINUTE_METRICS_KEY)
         merged.write.parquet(output_path)
@@ -93,7 +97,8 @@ def backfill_product_metrics(
 ) -> DataFrame:
     """Recompute five-minute product metrics and upsert them into ``stored``."""
     orders = ingest.checked_orders(order_records)
-    new = metrics.product_window_metrics(dedup.first_delivered(ingest.valid_orders(orders)))
+    first = dedup.first_delivered(ingest.valid_orders(orders), columns=metrics.PRODUCT_WINDOW_COLUMNS)
+    new = metrics.product_window_metrics(first)
     merged = upsert.upsert(stored.select(*PRODUCT_METRICS_SCHEMA.fieldNames()), new, PRODUCT_METRICS_KEY)
     merged.write.parquet(output_path)
     return spark.read.schema(PRODUCT_METRICS_SCHEMA).parquet(output_path)

@@ -107,17 +107,20 @@ def dedup_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_minute_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and revenue per event-time minute."""
-    return metrics.order_minute_metrics(dedup_orders(spark, tables_dir))
+    first = dedup.first_delivered(valid_orders(spark, tables_dir), columns=metrics.ORDER_MINUTE_COLUMNS)
+    return metrics.order_minute_metrics(first)
 
 
 def payment_minute_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments and success percentage per event-time minute."""
-    return metrics.payment_minute_metrics(dedup_payments(spark, tables_dir))
+    first = dedup.first_delivered(valid_payments(spark, tables_dir), columns=metrics.PAYMENT_MINUTE_COLUMNS)
+    return metrics.payment_minute_metrics(first)
 
 
 def product_five_minute_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and revenue per product and five-minute window."""
-    return metrics.product_window_metrics(dedup_orders(spark, tables_dir))
+    first = dedup.first_delivered(valid_orders(spark, tables_dir), columns=metrics.PRODUCT_WINDOW_COLUMNS)
+    return metrics.product_window_metrics(first)
 
 
 def unpivot_minute_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

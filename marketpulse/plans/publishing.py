@@ -13,12 +13,21 @@ from marketpulse.session import pin_utc, run_dir
 from marketpulse.sources import topics
 
 
-def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``topic, key, value`` of every deduplicated valid order and payment."""
+def outgoing_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``topic, key, value`` text of every deduplicated valid order and payment."""
     pin_utc(spark)
     return publish.publish_messages(events.dedup_orders(spark, tables_dir), events.dedup_payments(spark, tables_dir))
 
 
+def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every deduplicated valid order and payment to its topic, in a new
+    folder, and return what the topics then hold, as text."""
+    folder = f"{run_dir(spark, 'publish')}/topics"
+    topics.write_topic_records(publish.as_topic_records(outgoing_messages(spark, tables_dir)), folder=folder)
+    written = spark.read.schema("key binary, value binary, topic string").parquet(folder)
+    return written.select("topic", *(F.decode(c, "UTF-8").alias(c) for c in ("key", "value")))
+
+
 def publish_run(spark: SparkSession, tables_dir: str, folder: str | None = None, bootstrap_servers: str | None = None) -> DataFrame:
     """Write the messages to their topics (Kafka, or one folder per topic) and
     return the per-topic counts of the run.
@@ -26,7 +35,7 @@ def publish_run(spark: SparkSession, tables_dir: str, folder: str | None = None,
     The counts are observed while the write runs, so the messages are
     computed once.
     """
-    messages = publish_events(spark, tables_dir)
+    messages = outgoing_messages(spark, tables_dir)
     if folder is None and not bootstrap_servers:
         folder = f"{run_dir(spark, 'publish')}/topics"
     sent = Observation("publish_counts")
@@ -42,7 +51,7 @@ def publish_run(spark: SparkSession, tables_dir: str, folder: str | None = None,
 
 def publish_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many orders and payments a publish run sends; 0 when none."""
-    return publish.publish_counts(publish_events(spark, tables_dir))
+    return publish.publish_counts(outgoing_messages(spark, tables_dir))
 
 
 # Reference SQL (DuckDB) over the stored tables, used to check the counts job:

@@ -17,11 +17,14 @@ it stopped.  Input is any stream of topic records: Kafka, or a folder.
 
 from __future__ import annotations
 
+import threading
+import time
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from marketpulse import config
 from marketpulse.operators import dedup, ingest, metrics, serving
@@ -73,6 +76,11 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
+def _new_run() -> int:
+    """A number for a sink's run that is higher than those of earlier starts: its start time in milliseconds."""
+    return time.time_ns() // 1_000_000
+
+
 def start_minute_sink(
     updates: DataFrame,
     table: KeyedTable,
@@ -85,20 +93,21 @@ def start_minute_sink(
 ) -> StreamingQuery:
     """Upsert each micro-batch's changed minutes into ``table`` in the long
     layout.  With ``updates_folder``, each batch's emitted totals are also
-    kept there with their ``batch_id``, which shows what every batch changed;
-    a batch replayed after a failure leaves its first report as it is."""
+    kept there with their ``batch_id``, which shows what every batch changed
+    (read them with ``window_updates``)."""
+    run = _new_run()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if updates_folder is None:
-            table.write_batch(metrics.unpivot_metrics(batch, tuple(metric_names)), writer, batch_id)
+            table.write_batch(metrics.unpivot_metrics(batch, tuple(metric_names)), writer, batch_id, run)
             return
         # Two writes of one micro-batch: keep its rows rather than run the
         # stateful plan twice.
         batch.persist()
         try:
             emitted = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            emitted.write.mode("ignore").parquet(f"{updates_folder}/batch={batch_id}")
-            table.write_batch(metrics.unpivot_metrics(batch, tuple(metric_names)), writer, batch_id)
+            emitted.write.mode("append").parquet(f"{updates_folder}/batch={batch_id}")
+            table.write_batch(metrics.unpivot_metrics(batch, tuple(metric_names)), writer, batch_id, run)
         finally:
             batch.unpersist()
 
@@ -125,21 +134,22 @@ def start_product_sink(
 
     With ``dashboard_folder``, after each batch the top products of the
     latest window, as the dashboard would then read them, are written there
-    with the batch id.
+    with the batch id (read them with ``dashboard_reports``).
     """
+    run = _new_run()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, writer, batch_id)
+        table.write_batch(batch, writer, batch_id, run)
         if dashboard_folder is not None:
             spark = batch.sparkSession
             # Merging keeps every key, so the newest window of the merged
             # table is the newest window of any version: find it on the raw
             # versions and merge only that window's rows.
-            versions = table.versions(spark, as_of_batch=batch_id)
+            versions = table.versions(spark, as_of_batch=batch_id, run=run)
             newest = versions.agg(F.max("window_end")).scalar()
             latest = table.merge(versions.where(F.col("window_end") == newest))
             top = serving.top_products(latest, dashboard_limit)
-            top.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*").write.mode("ignore").parquet(
+            top.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*").write.mode("append").parquet(
                 f"{dashboard_folder}/batch={batch_id}"
             )
 
@@ -152,6 +162,17 @@ def start_product_sink(
     return _trigger(stream, available_now, processing_time).start()
 
 
+def window_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """What each micro-batch emitted, one row per batch and window: a batch
+    replayed after a failure writes the same totals again."""
+    return spark.read.parquet(folder).drop("batch").dropDuplicates(["batch_id", "window_start"])
+
+
+def dashboard_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The top products after each micro-batch, one row per batch and rank."""
+    return spark.read.parquet(folder).drop("batch").dropDuplicates(["batch_id", "rank"])
+
+
 def start_dead_letter_sink(
     messages: DataFrame,
     checkpoint: str,
@@ -193,14 +214,45 @@ def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> N
         raise
 
 
-def late_drops_per_batch(query: StreamingQuery) -> list[tuple[int, int]]:
-    """``(batch_id, rows dropped by the watermark)`` from the query's recent
-    progress reports, summed over its stateful operators."""
-    report = []
-    for progress in query.recentProgress:
+class LateDrops(StreamingQueryListener):
+    """Rows dropped by the watermark in every micro-batch.
+
+    A query object keeps only its latest progress reports; a listener gets
+    all of them.  Add it with ``spark.streams.addListener`` before the queries
+    start.  It holds one number per micro-batch.
+    """
+
+    def __init__(self):
+        self._dropped: dict[str, dict[int, int]] = defaultdict(dict)
+        self._ended: set[str] = set()
+        self._news = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
         dropped = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
-        report.append((progress.batchId, dropped))
-    return report
+        with self._news:
+            batches = self._dropped[str(progress.id)]
+            batches[progress.batchId] = max(dropped, batches.get(progress.batchId, 0))
+
+    def onQueryTerminated(self, event) -> None:
+        with self._news:
+            self._ended.add(str(event.runId))
+            self._news.notify_all()
+
+    def per_batch(self, query: StreamingQuery, timeout: float = 60) -> list[tuple[int, int]]:
+        """``(batch_id, dropped rows)`` of a query so far, summed over its
+        stateful operators.  Reports arrive a little after the fact, so for a
+        query that has ended this waits up to ``timeout`` seconds for the last."""
+        active = query.isActive
+        with self._news:
+            self._news.wait_for(lambda: active or str(query.runId) in self._ended, timeout)
+            return sorted(self._dropped[str(query.id)].items())
 
 
 class MarketplaceStreams:

@@ -4,7 +4,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from marketpulse.operators import dedup, ingest, metrics
-from marketpulse.plans import events
+from marketpulse.plans import events, monitoring
 from marketpulse.sources import tables
 from tests import brute
 from tests.helpers import BASE_ORDER, BASE_PAYMENT, changed, envelopes
@@ -193,3 +193,11 @@ def test_reconciliation_flags_orphans_and_mismatches(spark):
     ], topic="payments.v1")))
     got = sorted((r.event_id, r.issue, r.order_amount) for r in reconcile.reconcile_payments(orders, payments).collect())
     assert got == [("p3", "amount differs", 20.0), ("p4", "order not found", None)]
+
+
+def test_only_used_columns_are_deduplicated_and_requests_are_pruned(spark, small_tables):
+    plan = events.order_minute_metrics(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    groups = [line for line in plan.splitlines() if "Aggregate [event_id" in line]
+    assert groups and not any(name in line for line in groups for name in ("user_id", "region", "product_id"))
+    scan = monitoring.request_rate(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(ts" in scan

@@ -2,8 +2,8 @@
 
 Lines are normalised (case, digits, punctuation and spacing don't count) and get a 64-bit SimHash of their words.
 Two lines whose hashes differ in at most two bits agree in two of four blocks, so lines are joined on every pair
-of blocks; each pair has 32 bits, which keeps unrelated lines apart also in a large corpus. What meets is compared by its bits and then by edit distance, counted in words. Of every connected group of lines the
-first occurrence stays.
+of blocks; each pair has 32 bits, which keeps unrelated lines apart also in a large corpus. What meets is compared by its
+bits and then by edit distance, counted in words. Of every connected group of lines the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -23,13 +23,14 @@ MIN_SIMILARITY = 0.8
 
 #: First bit and length of each block of the hash.
 _BLOCKS = ((0, 16), (16, 16), (32, 16), (48, 16))
-#: The most words of a line that a 16-digit counter can count.
-_COUNTED = 32_000
+#: The most words that can be counted in eight counters of one long number, whose first digit is the sign.
+_COUNTED = 127
+#: What stands between two words. A single space needs no change, so it isn't matched.
+_GAPS = r" [^\p{L}\p{N}]+|[^\p{L}\p{N} ][^\p{L}\p{N}]*"
 
 
 def normalise(line: Column) -> Column:
-    letters = F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")
-    return F.trim(F.translate(letters, "123456789", "000000000"))
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), _GAPS, " "), "[1-9]", "0"))
 
 
 def _once(value: Column, name: str) -> Column:
@@ -40,21 +41,23 @@ def _once(value: Column, name: str) -> Column:
 def simhashes(lines: DataFrame) -> DataFrame:
     """The `simhash` of each key, from rows of (key, line) with normalised lines.
 
-    A bit is set when more than half of the words have it in their hash. Four bits are counted in one long number,
-    16 binary digits each, so 16 sums count all 64. Of a line with more words than a counter can hold, every
-    second (third, ...) word counts.
+    A bit is set when more than half of the words have it in their hash. The bits of a few words at a time are counted
+    in eight long numbers, eight counters each; these are then added up per line in 32 numbers of two counters.
     """
-    sized = lines.select("key", "line", F.size(F.split("line", " ")).alias("size"))
-    words = sized.select("key", "size", F.posexplode(F.split("line", " ")).alias("at", "word"))
-    hashed = words.where(F.col("at") % F.ceil(F.col("size") / _COUNTED) == 0).select("key", F.xxhash64("word").alias("hash"))
-    every_16th = F.lit(sum(1 << at for at in range(0, 64, 16)))
-    counts = hashed.groupBy("key").agg(
-        F.count("*").alias("words"),
-        *(F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(every_16th)).alias(f"c{k}") for k in range(16)),
+    words = lines.select("key", F.posexplode(F.split("line", " ")).alias("at", "word"))
+    hashed = words.select("key", F.floor(F.col("at") / _COUNTED).alias("part"), F.xxhash64("word").alias("hash"))
+    every_8th = F.lit(sum(1 << at for at in range(0, 64, 8)))
+    parts = hashed.groupBy("key", "part").agg(
+        F.count("*").alias("words"), *(F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(every_8th)).alias(f"c{k}") for k in range(8))
+    )
+    two = F.lit(0xFF | 0xFF << 32)
+    counts = parts.groupBy("key").agg(
+        F.sum("words").alias("words"),
+        *(F.sum(F.shiftrightunsigned(f"c{k}", at).bitwiseAND(two)).alias(f"c{k + at}") for at in range(0, 32, 8) for k in range(8)),
     )
     bits = (
-        F.shiftleft((F.shiftrightunsigned(f"c{k}", at).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("words")).cast("long"), at + k)
-        for at in range(0, 64, 16) for k in range(16)
+        F.shiftleft((F.shiftrightunsigned(f"c{k}", at).bitwiseAND(F.lit(0xFFFFFFFF)) * 2 > F.col("words")).cast("long"), at + k)
+        for at in (0, 32) for k in range(32)
     )
     return counts.select("key", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("simhash"))
 
@@ -68,7 +71,7 @@ def _as_letters(line: Column) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
     rows = rows.select("doc_id", "line_no", _once(normalise(F.col("raw")), "line"))
-    return rows.where(F.size(F.split("line", " ")) >= MIN_WORDS).select("doc_id", "line_no", "line", F.xxhash64("line").alias("key"))
+    return rows.where(F.size(F.split("line", " ", MIN_WORDS)) >= MIN_WORDS).select("doc_id", "line_no", "line", F.xxhash64("line").alias("key"))
 
 
 def _near(pairs: DataFrame, kinds: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Earlier means a smaller doc_id, or the same document and a smaller line number. Lines with fewer than five
     normalised words are left alone, as are null texts. Rows that share a doc_id are taken as one document.
     """
-    lines = _lines(docs)
+    lines = stored(_lines(docs), "lines")
     kinds = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("count"), F.first("line").alias("line"))
     kinds = stored(kinds, "line-kinds")
     hashes = stored(simhashes(kinds.select("key", "line")), "line-hashes")

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from marketpulse.llm import decontaminate, language, licenses, line_dedup, quality, queries, shingle_join, token_files
 from marketpulse.llm.wavelet import WaveletMatrix
@@ -131,6 +132,21 @@ def test_repeated_lines_keep_the_first_and_find_near_ones(spark):
     assert line_dedup.drop_repeated_lines(docs).where("doc_id = 2").first().text == "fresh words that nobody else has"
 
 
+def test_line_hash_counts_every_word_of_a_long_line(spark):
+    lines = [" ".join(WORDS[:7]), LONG, " ".join(["same"] * 300)]
+    found = dict(line_dedup.simhashes(spark.createDataFrame(list(enumerate(lines)), "key long, line string")).collect())
+    for key, line in enumerate(lines):
+        hashes = [xxhash.xxh64_intdigest(w.encode(), seed=42) for w in line.split()]
+        expected = sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(hashes))
+        assert found[key] % (1 << 64) == expected
+
+
+def test_normalised_lines_ignore_case_digits_and_marks(spark):
+    lines = ["  A, b - c", "a  b\tc!", "x1 (22) é", "--", "a b c "]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select(line_dedup.normalise("line"))
+    assert [r[0] for r in rows.collect()] == ["a b c", "a b c", "x0 00 é", "", "a b c"]
+
+
 def test_licence_phrases_and_expressions():
     scan = licenses.Scanner(licenses.BASE_PHRASES, licenses.NOTICES, licenses.ALLOWED)
     assert scan("Text. CC-BY, cc by; ALL rights reserved")[:5] == (8, 3, 1, 5, "cc-by,reserved")

@@ -25,16 +25,18 @@ def first_order_amounts(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_id").agg(first).select("order_id", F.col("_first.amount").alias("order_amount"))
 
 
-def reconcile_payments(orders: DataFrame, payments: DataFrame, tolerance: float = 0.005) -> DataFrame:
+def reconcile_payments(orders: DataFrame, payments: DataFrame, tolerance: float = 0.005, splits: int = 8) -> DataFrame:
     """Payments whose order never arrived or whose amount differs from it.
 
-    Both sides are large, so this is a shuffle join on ``order_id``; an order
-    id with very many payment attempts is a skewed partition that adaptive
-    execution splits.  Amounts equal within ``tolerance`` (half a cent) match,
+    Both sides are large, so this is a shuffle join on ``order_id``.  An order
+    id can have very many payments: they are dealt over ``splits`` parts, and
+    the order's one small row is repeated for each part.  Amounts equal within ``tolerance`` (half a cent) match,
     as do equal non-finite amounts.
     """
-    known = first_order_amounts(orders).withColumn("_found", F.lit(True))
-    joined = payments.join(known, "order_id", "left")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("_part")
+    known = first_order_amounts(orders).select("*", F.lit(True).alias("_found"), parts)
+    dealt = payments.withColumn("_part", F.pmod(F.xxhash64("event_id"), F.lit(splits)).cast("int"))
+    joined = dealt.join(known, ["order_id", "_part"], "left")
     same = (F.col("amount") == F.col("order_amount")) | (F.abs(F.col("amount") - F.col("order_amount")) <= tolerance)
     issue = (
         F.when(F.col("_found").isNull(), F.lit(ORDER_NOT_FOUND))
@@ -50,12 +52,16 @@ def orphan_payment_minutes(orders: DataFrame, payments: DataFrame) -> DataFrame:
     total amount, so the reconciliation backlog can be followed over time.
 
     Only order ids are needed from the order side, reduced to distinct ids
-    before the anti join.
+    before the anti join, and payments are first added up per order and
+    minute, so an order with very many payments is a few rows in the join.
     """
     known = orders.select("order_id").distinct()
-    orphans = payments.join(known, "order_id", "left_anti")
+    totals = payments.groupBy("order_id", F.window("event_time", "1 minute").alias("w")).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount")
+    )
     return (
-        orphans.groupBy(F.window("event_time", "1 minute").alias("w"))
-        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
+        totals.join(known, "order_id", "left_anti")
+        .groupBy("w")
+        .agg(F.sum("payments").alias("payments"), F.sum("amount").alias("amount"))
         .select(F.col("w.start").alias("window_start"), "payments", "amount")
     )

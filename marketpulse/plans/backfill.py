@@ -9,6 +9,8 @@ same input writes the same table again.  Outputs go below the session's shared f
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from marketpulse.functions.schemas import (
 from marketpulse.operators import dedup, ingest, metrics, serving, upsert
 from marketpulse.plans import events
 from marketpulse.plans import serving as serving_reads
-from marketpulse.session import pin_utc, run_dir
+from marketpulse.session import parse_partitions, pin_utc, run_dir
 from marketpulse.sources import dead_letter, tables
 
 
@@ -33,13 +35,14 @@ def _checked(order_records: DataFrame | None, payment_records: DataFrame | None)
     return orders, payments
 
 
-def _slim(checked: DataFrame) -> DataFrame:
+def _slim(checked: DataFrame, columns: Sequence[str]) -> DataFrame:
     """What the dead-letter write and the metrics need of parsed records:
     the payload text only where the record is rejected (it is most of a
-    record's bytes), the event fields and the reason."""
-    return checked.withColumn(
-        "raw_payload", F.when(F.col("error_reason").isNotNull(), F.col("raw_payload"))
-    ).drop("schema_version")
+    record's bytes), the reason, and of the event its id, place in the log
+    and the ``columns`` that the metrics read, event_time as an instant."""
+    payload = F.when(F.col("error_reason").isNotNull(), F.col("raw_payload")).alias("raw_payload")
+    fields = [F.col("event_instant").alias(c) if c == "event_time" else F.col(c) for c in columns]
+    return checked.select("source_topic", payload, "error_reason", "event_id", *dedup.DELIVERY_ORDER, *fields)
 
 
 def _rejects(*checked: DataFrame | None) -> DataFrame:
@@ -63,7 +66,9 @@ def backfill_minute_metrics(
     lost copy is recomputed from the logs.  Returns the merged table as
     written.
     """
-    orders, payments = (_slim(c) for c in _checked(order_records, payment_records))
+    orders, payments = _checked(order_records, payment_records)
+    orders = _slim(orders, metrics.ORDER_MINUTE_COLUMNS)
+    payments = _slim(payments, metrics.PAYMENT_MINUTE_COLUMNS)
     orders.persist(StorageLevel.MEMORY_AND_DISK)
     payments.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -73,12 +78,13 @@ def backfill_minute_metrics(
                 folder=dead_letter_path,
                 bootstrap_servers=dead_letter_servers,
             )
+        valid_orders, valid_payments = (c.where(F.col("error_reason").isNull()) for c in (orders, payments))
         new = metrics.long_minute_metrics(
             metrics.order_minute_metrics(
-                dedup.first_delivered(ingest.valid_orders(orders), columns=metrics.ORDER_MINUTE_COLUMNS)
+                dedup.first_delivered(valid_orders, columns=metrics.ORDER_MINUTE_COLUMNS)
             ),
             metrics.payment_minute_metrics(
-                dedup.first_delivered(ingest.valid_payments(payments), columns=metrics.PAYMENT_MINUTE_COLUMNS)
+                dedup.first_delivered(valid_payments, columns=metrics.PAYMENT_MINUTE_COLUMNS)
             ),
         )
         merged = upsert.upsert(stored.select(*MINUTE_METRICS_SCHEMA.fieldNames()), new, MINUTE_METRICS_KEY)
@@ -123,8 +129,8 @@ def minute_metrics_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "minute_metrics_backfill")
     return backfill_minute_metrics(
         spark,
-        tables.order_messages(spark, tables_dir),
-        tables.payment_messages(spark, tables_dir),
+        tables.order_messages(spark, tables_dir, parse_partitions(spark)),
+        tables.payment_messages(spark, tables_dir, parse_partitions(spark)),
         tables.minute_metrics(spark, tables_dir),
         output_path=f"{out}/minute_metrics",
         dead_letter_path=f"{out}/dead_letter",
@@ -137,7 +143,7 @@ def product_metrics_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "product_metrics_backfill")
     return backfill_product_metrics(
         spark,
-        tables.order_messages(spark, tables_dir),
+        tables.order_messages(spark, tables_dir, parse_partitions(spark)),
         tables.product_window_metrics(spark, tables_dir),
         output_path=f"{out}/product_window_metrics",
     )
@@ -149,8 +155,8 @@ def dead_letter_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "dead_letter_backfill")
     return backfill_dead_letters(
         spark,
-        tables.order_messages(spark, tables_dir),
-        tables.payment_messages(spark, tables_dir),
+        tables.order_messages(spark, tables_dir, parse_partitions(spark)),
+        tables.payment_messages(spark, tables_dir, parse_partitions(spark)),
         folder=f"{out}/dead_letter",
     )
 

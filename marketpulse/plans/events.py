@@ -13,7 +13,7 @@ from marketpulse.functions.schemas import (
     PAYMENT_SCHEMA,
 )
 from marketpulse.operators import dedup, ingest, metrics, quality, reconcile
-from marketpulse.session import pin_utc
+from marketpulse.session import parse_partitions, pin_utc
 from marketpulse.sources import tables
 
 ORDER_EVENT_COLUMNS = ("order_id", "user_id", "product_id", "amount", "region", "event_time")
@@ -21,11 +21,11 @@ PAYMENT_EVENT_COLUMNS = ("payment_id", "order_id", "status", "amount", "event_ti
 
 
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.order_messages(pin_utc(spark), tables_dir)
+    return tables.order_messages(pin_utc(spark), tables_dir, parse_partitions(spark))
 
 
 def _payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.payment_messages(pin_utc(spark), tables_dir)
+    return tables.payment_messages(pin_utc(spark), tables_dir, parse_partitions(spark))
 
 
 def checked_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,8 +41,8 @@ def checked_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of both topics as source topic, log position and payload text."""
     pin_utc(spark)
-    return ingest.decode_envelopes(tables.order_messages(spark, tables_dir, for_parsing=False)).unionByName(
-        ingest.decode_envelopes(tables.payment_messages(spark, tables_dir, for_parsing=False))
+    return ingest.decode_envelopes(tables.order_messages(spark, tables_dir)).unionByName(
+        ingest.decode_envelopes(tables.payment_messages(spark, tables_dir))
     )
 
 
@@ -146,8 +146,8 @@ def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: offset and broker time ranges as stored."""
     pin_utc(spark)
-    records = tables.order_messages(spark, tables_dir, for_parsing=False).unionByName(
-        tables.payment_messages(spark, tables_dir, for_parsing=False)
+    records = tables.order_messages(spark, tables_dir).unionByName(
+        tables.payment_messages(spark, tables_dir)
     )
     return quality.topic_partition_offsets(records)
 

@@ -18,6 +18,16 @@ def pin_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def parse_partitions(spark: SparkSession) -> int | None:
+    """How many partitions jobs deal a stored log over before they parse it.
+
+    Set by ``marketpulse.parse.partitions``; without it, logs are parsed as
+    they are scanned, with no shuffle.
+    """
+    value = spark.conf.get("marketpulse.parse.partitions", None)
+    return int(value) if value else None
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     checkpoint_dir = spark.sparkContext.getCheckpointDir()
     if checkpoint_dir:

@@ -27,32 +27,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
+def _log(spark: SparkSession, tables_dir: str, name: str, partitions: int | None) -> DataFrame:
+    records = read_table(spark, tables_dir, name, ENVELOPE_SCHEMA)
+    return records.repartition(partitions) if partitions else records
 
-    Parsing and validating payloads is the costly step of every job, and a
-    log stored as a few large row groups scans as a few tasks.  A scan of a
-    large log already has far more partitions than cores and is left as it
-    is; only a narrow scan pays one round-robin shuffle to parse in parallel.
-    """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
-        return records.repartition(cores)
-    return records
 
+def order_messages(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    """Records of the order topic as stored from the log.
 
-def order_messages(spark: SparkSession, tables_dir: str, for_parsing: bool = True) -> DataFrame:
-    """Records of the order topic as stored from the log; spread over the
-    cores when the payloads will be parsed."""
-    records = read_table(spark, tables_dir, "order_messages", ENVELOPE_SCHEMA)
-    return spread(records) if for_parsing else records
+    ``partitions`` reshuffles them first, which pays off only where a log of
+    a few large row groups would be parsed by a few tasks.
+    """
+    return _log(spark, tables_dir, "order_messages", partitions)
 
 
-def payment_messages(spark: SparkSession, tables_dir: str, for_parsing: bool = True) -> DataFrame:
-    """Records of the payment topic as stored from the log; spread over the
-    cores when the payloads will be parsed."""
-    records = read_table(spark, tables_dir, "payment_messages", ENVELOPE_SCHEMA)
-    return spread(records) if for_parsing else records
+def payment_messages(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    """Records of the payment topic as stored from the log; ``partitions`` as
+    for the order topic."""
+    return _log(spark, tables_dir, "payment_messages", partitions)
 
 
 def minute_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

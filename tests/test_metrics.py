@@ -195,6 +195,24 @@ def test_reconciliation_flags_orphans_and_mismatches(spark):
     assert got == [("p3", "amount differs", 20.0), ("p4", "order not found", None)]
 
 
+def test_reconciliation_splits_an_order_with_very_many_payments(spark):
+    from marketpulse.operators import reconcile
+
+    # Made-up orders and payments: a third of all payments name order 0, every eleventh an order that never arrived.
+    orders = spark.sql("select concat('o', id) order_id, 10.0D amount, now() broker_ts, 0 partition, id offset from range(100)")
+    payments = spark.sql("""select concat('p', id) event_id, concat('p', id) payment_id, 'ok' status, id % 4 + 8.0D amount,
+        case when id % 3 = 0 then 'o0' when id % 11 = 0 then 'gone' else concat('o', id % 100) end order_id,
+        timestamp_seconds(id div 500 * 60) event_time from range(3000)""")
+    found = reconcile.reconcile_payments(orders, payments)
+    orphans = [i for i in range(3000) if i % 3 and i % 11 == 0]
+    expected = {f"p{i}": "amount differs" for i in range(3000) if i % 4 != 2} | {f"p{i}": "order not found" for i in orphans}
+    assert {r.event_id: r.issue for r in found.collect()} == expected and found.count() == len(expected)
+    minutes = reconcile.orphan_payment_minutes(orders, payments).orderBy("window_start").collect()
+    assert [(r.payments, r.amount) for r in minutes] == [
+        (len(own), sum(i % 4 + 8.0 for i in own)) for own in ([i for i in orphans if i // 500 == m] for m in range(6))
+    ]
+
+
 def test_only_used_columns_are_deduplicated_and_requests_are_pruned(spark, small_tables):
     plan = events.order_minute_metrics(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
     groups = [line for line in plan.splitlines() if "Aggregate [event_id" in line]

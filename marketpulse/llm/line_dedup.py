@@ -1,16 +1,16 @@
 """Fuzzy removal of repeated lines, with DataFrame operations only.
 
-Lines are normalised (case, digits, punctuation and spacing don't count) and get a 64-bit SimHash of their words.
-Two lines whose hashes differ in at most two bits agree in two of four blocks, so lines are joined on every pair
-of blocks; each pair has 32 bits, which keeps unrelated lines apart also in a large corpus. What meets is compared by its
-bits and then by edit distance, counted in words. Of every connected group of lines the first occurrence stays.
+Lines are normalised (case, digits, punctuation and spacing don't count) and compared by edit distance, counted in
+words: similar lines differ in at most one edit for every five words of the longer one.
+
+Every similar pair is found: a line that allows k edits is cut into k + 1 pieces, of which k edits leave at least one
+whole, so the piece also stands in the other line, at most k words away from its place. Lines that share a piece are
+first compared with one leader; then only lines that aren't connected yet are compared with each other. Of every
+connected group of lines the first occurrence stays.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +18,9 @@ from marketpulse.llm.components import connected_components
 from marketpulse.llm.storage import stored
 
 MIN_WORDS = 5
-MAX_BITS = 2
-MIN_SIMILARITY = 0.8
+#: One edit for every five words is a similarity of 0.8.
+WORDS_PER_EDIT = 5
 
-#: First bit and length of each block of the hash.
-_BLOCKS = ((0, 16), (16, 16), (32, 16), (48, 16))
-#: The most words that can be counted in eight counters of one long number, whose first digit is the sign.
-_COUNTED = 127
 #: What stands between two words. A single space needs no change, so it isn't matched.
 _GAPS = r" [^\p{L}\p{N}]+|[^\p{L}\p{N} ][^\p{L}\p{N}]*"
 
@@ -38,40 +34,59 @@ def _once(value: Column, name: str) -> Column:
     return F.explode(F.array(value)).alias(name)
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """The `simhash` of each key, from rows of (key, line) with normalised lines.
+def _piece_words(length: int) -> int:
+    """How many words each piece of a line of this length has; four for all longer than 15 words."""
+    return length // (length // WORDS_PER_EDIT + 1)
+
+
+def _edits(length: Column) -> Column:
+    return F.floor(length / WORDS_PER_EDIT)
+
+
+def _profiles(kinds: DataFrame) -> DataFrame:
+    """Per line its `key`, `length`, the hashes of its words as `codes`, and a bit for each of 64 classes of words it has."""
+    codes = F.transform(F.split("line", " "), lambda w: F.xxhash64(w))
+    rows = kinds.select("key", _once(codes, "codes"))
+    bit = lambda code: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, F.lit(64)).cast("int"))
+    classes = F.aggregate("codes", F.lit(0).cast("long"), lambda bits, code: bits.bitwiseOR(bit(code)))
+    return rows.select("key", F.size("codes").alias("length"), "codes", classes.alias("classes"))
+
 
-    A bit is set when more than half of the words have it in their hash. The bits of a few words at a time are counted
-    in eight long numbers, eight counters each; these are then added up per line in 32 numbers of two counters.
+def _runs(profiles: DataFrame) -> DataFrame:
+    """Every run of words that may be a piece of a similar line, as (run, key, length, classes, at, piece).
+
+    `piece` marks the line's own pieces. Another line's pieces can be in it if that line is as long or longer, by a
+    quarter at most, so the runs have the sizes of pieces of such lines.
     """
-    words = lines.select("key", F.posexplode(F.split("line", " ")).alias("at", "word"))
-    hashed = words.select("key", F.floor(F.col("at") / _COUNTED).alias("part"), F.xxhash64("word").alias("hash"))
-    every_8th = F.lit(sum(1 << at for at in range(0, 64, 8)))
-    parts = hashed.groupBy("key", "part").agg(
-        F.count("*").alias("words"), *(F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(every_8th)).alias(f"c{k}") for k in range(8))
-    )
-    two = F.lit(0xFF | 0xFF << 32)
-    counts = parts.groupBy("key").agg(
-        F.sum("words").alias("words"),
-        *(F.sum(F.shiftrightunsigned(f"c{k}", at).bitwiseAND(two)).alias(f"c{k + at}") for at in range(0, 32, 8) for k in range(8)),
-    )
-    bits = (
-        F.shiftleft((F.shiftrightunsigned(f"c{k}", at).bitwiseAND(F.lit(0xFFFFFFFF)) * 2 > F.col("words")).cast("long"), at + k)
-        for at in (0, 32) for k in range(32)
+    sizes = {n: sorted({_piece_words(m) for m in range(n, n + n // (WORDS_PER_EDIT - 1) + 1)}) for n in range(MIN_WORDS, 16)}
+    wanted = F.lit([4])
+    for n, found in sizes.items():
+        wanted = F.when(F.col("length") == n, F.lit(found)).otherwise(wanted)
+    sized = profiles.select("*", F.explode(wanted).alias("size"))
+    runs = F.transform(F.sequence(F.lit(1), F.col("length") - F.col("size") + 1), lambda at: F.xxhash64(F.slice("codes", at, F.col("size"))))
+    edits = _edits(F.col("length"))
+    own = F.col("size") == F.floor(F.col("length") / (edits + 1))
+    piece = own & (F.col("at") % F.col("size") == 0) & (F.col("at") <= edits * F.col("size"))
+    return sized.select("key", "length", "classes", "size", F.posexplode(runs).alias("at", "run")).select(
+        "run", "key", "length", "classes", "at", piece.alias("piece")
     )
-    return counts.select("key", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("simhash"))
 
 
-def _as_letters(line: Column) -> Column:
-    """One character for each word, chosen by its hash, so that edit distance counts words."""
-    codes = F.transform(F.split(line, " "), lambda w: F.hex(F.lit(0x4E00) + F.pmod(F.xxhash64(w), F.lit(20_000))))
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+def _may_be_similar(longer: str, shorter: str) -> Column:
+    """Whether lengths and classes of words allow it: each edit takes at most one word away and adds at most one."""
+    edits = _edits(F.col(f"{longer}.length"))
+    one, two = F.col(f"{longer}.classes"), F.col(f"{shorter}.classes")
+    return (
+        (F.col(f"{longer}.length") - F.col(f"{shorter}.length")).between(0, edits)
+        & (F.bit_count(one.bitwiseAND(F.bitwise_not(two))) <= edits)
+        & (F.bit_count(two.bitwiseAND(F.bitwise_not(one))) <= edits)
+    )
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    rows = rows.select("doc_id", "line_no", _once(normalise(F.col("raw")), "line"))
-    return rows.where(F.size(F.split("line", " ", MIN_WORDS)) >= MIN_WORDS).select("doc_id", "line_no", "line", F.xxhash64("line").alias("key"))
+def _as_letters(line: Column) -> Column:
+    """One character for each word, chosen by its hash from the million above U+FFFF, so that edit distance counts words."""
+    codes = F.transform(F.split(line, " "), lambda w: F.lpad(F.hex(F.lit(0x10000) + F.pmod(F.xxhash64(w), F.lit(0x100000))), 8, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
 
 def _near(pairs: DataFrame, kinds: DataFrame) -> DataFrame:
@@ -81,11 +96,14 @@ def _near(pairs: DataFrame, kinds: DataFrame) -> DataFrame:
     both = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a").join(
         texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b"
     )
-    longest = F.greatest(F.length("line_a"), F.length("line_b"))
-    allowed = longest - F.ceil(longest * MIN_SIMILARITY)
-    return both.where(F.abs(F.length("line_a") - F.length("line_b")) <= allowed).where(
-        F.levenshtein("line_a", "line_b") <= allowed
-    ).select("a", "b")
+    allowed = _edits(F.greatest(F.length("line_a"), F.length("line_b"))).cast("int")
+    return both.where(F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed) >= 0).select("a", "b")
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
+    rows = rows.select("doc_id", "line_no", _once(normalise(F.col("raw")), "line"))
+    return rows.where(F.size(F.split("line", " ", MIN_WORDS)) >= MIN_WORDS).select("doc_id", "line_no", "line", F.xxhash64("line").alias("key"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -97,26 +115,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = stored(_lines(docs), "lines")
     kinds = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("count"), F.first("line").alias("line"))
     kinds = stored(kinds, "line-kinds")
-    hashes = stored(simhashes(kinds.select("key", "line")), "line-hashes")
-
-    blocks = [F.shiftrightunsigned("simhash", at).bitwiseAND(F.lit((1 << size) - 1)) for at, size in _BLOCKS]
-    keys = F.explode(F.array(*(
-        F.shiftleft(blocks[i], 16).bitwiseOR(blocks[j]).bitwiseOR(F.lit(k << 40))
-        for k, (i, j) in enumerate(combinations(range(len(blocks)), 2))
-    ))).alias("bucket")
-    placed = hashes.select("key", "simhash", keys)
-    leaders = placed.groupBy("bucket").agg(F.min(F.struct("key", "simhash")).alias("leader"), F.count("*").alias("lines")).where("lines > 1")
-    met = stored(placed.join(leaders.select("bucket", "leader"), "bucket"), "line-buckets")
-    close = F.bit_count(F.col("simhash").bitwiseXOR(F.col("other"))) <= MAX_BITS
-    pairs = met.where("key != leader.key").select(F.col("key").alias("a"), F.col("leader.key").alias("b"), "simhash", F.col("leader.simhash").alias("other"))
-    links = stored(_near(stored(pairs.where(close).select("a", "b").distinct(), "line-pairs"), kinds), "line-links")
+    profiles = _profiles(kinds)
+    runs = _runs(profiles)
+
+    shared = runs.groupBy("run").agg(F.min("key").alias("leader"), F.max("key").alias("last"), F.max("piece").alias("piece"))
+    shared = stored(shared.where("piece and leader != last").select("run", "leader"), "shared-runs")
+    met = stored(runs.join(shared, "run"), "line-runs")
+    pairs = met.where("key != leader").select("key", "length", "classes", "leader").distinct().alias("a")
+    leaders = profiles.select("key", "length", "classes").alias("b")
+    pairs = pairs.join(leaders, F.col("a.leader") == F.col("b.key")).where(_may_be_similar("a", "b") | _may_be_similar("b", "a"))
+    links = stored(_near(stored(pairs.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")), "line-pairs"), kinds), "line-links")
 
     roots = connected_components(links)
-    rooted = met.join(roots, met.key == roots.node, "left").select("bucket", "key", "simhash", F.coalesce("root", "key").alias("root"))
-    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    left = rooted.join(mixed.select("bucket"), "bucket")
-    right = left.select("bucket", F.col("key").alias("b"), F.col("simhash").alias("other"), F.col("root").alias("other_root"))
-    across = left.join(right, "bucket").where("root < other_root").where(close).select(F.col("key").alias("a"), "b").distinct()
+    rooted = met.join(roots, met.key == roots.node, "left").select(
+        "run", "key", "length", "classes", "at", "piece", F.coalesce("root", "key").alias("root")
+    )
+    mixed = rooted.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    rooted = stored(rooted.join(mixed.select("run"), "run"), "unconnected-runs")
+    near_place = F.abs(F.col("a.at") - F.col("b.at")) <= _edits(F.col("a.length"))
+    meet = (F.col("a.run") == F.col("b.run")) & (F.col("a.root") != F.col("b.root")) & near_place & _may_be_similar("a", "b")
+    across = rooted.where("piece").alias("a").join(rooted.alias("b"), meet).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
     roots = connected_components(links.union(_near(stored(across, "line-pairs"), kinds)))
 
     rooted = kinds.select("key", "first", "count").join(roots, kinds.key == roots.node, "left")

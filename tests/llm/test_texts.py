@@ -9,7 +9,6 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-import xxhash
 
 from marketpulse.llm import decontaminate, language, licenses, line_dedup, quality, queries, shingle_join, token_files
 from marketpulse.llm.wavelet import WaveletMatrix
@@ -132,13 +131,44 @@ def test_repeated_lines_keep_the_first_and_find_near_ones(spark):
     assert line_dedup.drop_repeated_lines(docs).where("doc_id = 2").first().text == "fresh words that nobody else has"
 
 
-def test_line_hash_counts_every_word_of_a_long_line(spark):
-    lines = [" ".join(WORDS[:7]), LONG, " ".join(["same"] * 300)]
-    found = dict(line_dedup.simhashes(spark.createDataFrame(list(enumerate(lines)), "key long, line string")).collect())
-    for key, line in enumerate(lines):
-        hashes = [xxhash.xxh64_intdigest(w.encode(), seed=42) for w in line.split()]
-        expected = sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(hashes))
-        assert found[key] % (1 << 64) == expected
+def edits_between(one, two):
+    row = list(range(len(two) + 1))
+    for i, a in enumerate(one, 1):
+        before, row[0] = row[0], i
+        for j, b in enumerate(two, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (a != b))
+    return row[-1]
+
+
+def test_repeated_lines_miss_no_similar_pair(spark):
+    """Pairs of made-up lines with as many random edits as the rule allows, and one more, against all comparisons."""
+    rng = np.random.default_rng(5)
+    lines = []
+    for length in [*range(5, 27), 60] * 4:
+        line = [f"u{x}" for x in rng.integers(0, 10**6, length)]
+        lines.append([x.translate(str.maketrans("0123456789", "abcdefghij")) for x in line])
+        for more in (0, 1):
+            other = list(lines[-1 - more])
+            for _ in range(length // 5 + more):
+                at, kind = int(rng.integers(len(other))), int(rng.integers(3))
+                other[at : at + (kind != 0)] = ["new" + "abcdefghij"[rng.integers(10)]] * (kind != 1)
+            lines.append(other)
+    kept = list(range(len(lines)))
+    for b in range(len(lines)):
+        for a in range(b):
+            longest = max(len(lines[a]), len(lines[b]))
+            if min(len(lines[a]), len(lines[b])) >= 5 and edits_between(lines[a], lines[b]) <= longest // 5:
+                old, new = max(kept[a], kept[b]), min(kept[a], kept[b])
+                kept = [new if x == old else x for x in kept]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {i for i, x in enumerate(kept) if i != x}
+
+
+def test_repeated_lines_count_every_word_of_a_long_line(spark):
+    words = LONG.split()
+    few, many = ([f"x{w}" if i % k == 0 else w for i, w in enumerate(words)] for k in (6, 4))
+    docs = spark.createDataFrame([(1, LONG), (2, " ".join(few)), (3, " ".join(many))], "doc_id long, text string")
+    assert [r.doc_id for r in line_dedup.repeated_lines(docs).collect()] == [2]
 
 
 def test_normalised_lines_ignore_case_digits_and_marks(spark):

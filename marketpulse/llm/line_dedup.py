@@ -1,7 +1,9 @@
 """Fuzzy removal of repeated lines, with DataFrame operations only.
 
 Lines are normalised (case, digits, punctuation and spacing don't count) and compared by edit distance, counted in
-words: similar lines differ in at most one edit for every five words of the longer one.
+words: similar lines differ in at most one edit for every five words of the longer one. In scripts that don't put
+spaces between words each letter counts as a word. Lines of fewer than five words allow no edit, so only exact copies
+of them repeat.
 
 Every similar pair is found: a line that allows k edits is cut into k + 1 pieces, of which k edits leave at least one
 whole, so the piece also stands in the other line, at most k words away from its place. Lines that share a piece are
@@ -22,11 +24,16 @@ MIN_WORDS = 5
 WORDS_PER_EDIT = 5
 
 #: What stands between two words. A single space needs no change, so it isn't matched.
-_GAPS = r" [^\p{L}\p{N}]+|[^\p{L}\p{N} ][^\p{L}\p{N}]*"
+_GAPS = r" [^\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N} ][^\p{L}\p{M}\p{N}]*"
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: The places before and after each letter of a script without spaces; marks stay with their letter.
+_LETTER_ENDS = rf"(?<=[^ ])(?=[{_UNSPACED}&&[\p{{L}}]])|(?<=[{_UNSPACED}])(?=[\p{{L}}\p{{N}}])"
 
 
 def normalise(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), _GAPS, " "), "[1-9]", "0"))
+    """The words of a line in lower case with a space between two, and 0 for every digit."""
+    line = F.regexp_replace(F.regexp_replace(F.lower(line), _GAPS, " "), "[1-9]", "0")
+    return F.trim(F.when(F.octet_length(line) > F.char_length(line), F.regexp_replace(line, _LETTER_ENDS, " ")).otherwise(line))
 
 
 def _once(value: Column, name: str) -> Column:
@@ -46,7 +53,7 @@ def _edits(length: Column) -> Column:
 def _profiles(kinds: DataFrame) -> DataFrame:
     """Per line its `key`, `length`, the hashes of its words as `codes`, and a bit for each of 64 classes of words it has."""
     codes = F.transform(F.split("line", " "), lambda w: F.xxhash64(w))
-    rows = kinds.select("key", _once(codes, "codes"))
+    rows = kinds.where("line is not null").select("key", _once(codes, "codes"))
     bit = lambda code: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, F.lit(64)).cast("int"))
     classes = F.aggregate("codes", F.lit(0).cast("long"), lambda bits, code: bits.bitwiseOR(bit(code)))
     return rows.select("key", F.size("codes").alias("length"), "codes", classes.alias("classes"))
@@ -101,16 +108,21 @@ def _near(pairs: DataFrame, kinds: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
+    """All lines but blank ones; `line` is null for short ones, whose key stands for the exact text."""
     rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    rows = rows.select("doc_id", "line_no", _once(normalise(F.col("raw")), "line"))
-    return rows.where(F.size(F.split("line", " ", MIN_WORDS)) >= MIN_WORDS).select("doc_id", "line_no", "line", F.xxhash64("line").alias("key"))
+    rows = rows.select("doc_id", "line_no", _once(F.regexp_replace("raw", r"^\s+|\s+$", ""), "raw")).where("raw != ''")
+    rows = rows.select("doc_id", "line_no", "raw", _once(normalise(F.col("raw")), "line"))
+    long = F.size(F.split("line", " ", MIN_WORDS)) >= MIN_WORDS
+    return rows.select(
+        "doc_id", "line_no", F.when(long, F.col("line")).alias("line"), F.xxhash64(F.when(long, F.col("line")).otherwise(F.col("raw"))).alias("key")
+    )
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Per doc_id of `docs` with any, the numbers (from 0) of its lines that repeat an earlier line: removed_lines.
 
-    Earlier means a smaller doc_id, or the same document and a smaller line number. Lines with fewer than five
-    normalised words are left alone, as are null texts. Rows that share a doc_id are taken as one document.
+    Earlier means a smaller doc_id, or the same document and a smaller line number. Blank lines are left alone, as
+    are null texts. Rows that share a doc_id are taken as one document.
     """
     lines = stored(_lines(docs), "lines")
     kinds = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("count"), F.first("line").alias("line"))

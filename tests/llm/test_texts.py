@@ -171,6 +171,13 @@ def test_repeated_lines_count_every_word_of_a_long_line(spark):
     assert [r.doc_id for r in line_dedup.repeated_lines(docs).collect()] == [2]
 
 
+def test_short_lines_and_lines_without_spaces_repeat(spark):
+    long = "今天天气很好我们一起去公园散步吧"
+    texts = [f"Read more\n{long}\n---\n\nPage 1", f"{long}\nread on\n Read more\n\n---\nPage 2", long.replace("公", "花"), "明天要下雨所以大家都留在家里看书"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.removed_lines for r in line_dedup.repeated_lines(docs).collect()} == {1: [0, 2, 4], 2: [0]}
+
+
 def test_normalised_lines_ignore_case_digits_and_marks(spark):
     lines = ["  A, b - c", "a  b\tc!", "x1 (22) é", "--", "a b c "]
     rows = spark.createDataFrame([(x,) for x in lines], "line string").select(line_dedup.normalise("line"))

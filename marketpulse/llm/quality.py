@@ -38,11 +38,16 @@ class Band:
     highest_chunk: float
 
 
+#: From 1,500 bytes on the upper limits lie between the densest clean text, which is Chinese (0.75, 0.71 and 0.65 at 1,500,
+#: 2,000 and 4,096 bytes), and wrapped base64 (0.78, 0.77 and 0.76); random printable ASCII is above both. In shorter
+#: texts the two overlap, so the limits there only reject what no clean text reaches.
 BANDS = (
     Band(0, 0.0, 9.0, 0.0, 9.0),
     Band(200, 0.30, 0.98, 0.0, 9.0),
-    Band(1_000, 0.25, 0.90, 0.0, 9.0),
-    Band(4_096, 0.20, 0.85, 0.20, 0.90),
+    Band(1_000, 0.25, 0.85, 0.0, 9.0),
+    Band(1_500, 0.25, 0.77, 0.0, 9.0),
+    Band(2_000, 0.25, 0.745, 0.0, 9.0),
+    Band(4_096, 0.20, 0.72, 0.20, 0.71),
 )
 
 REPORT = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import re
 import zlib
 from collections import Counter
@@ -47,6 +48,60 @@ def test_quality_measures_match_plain_counting(docs):
         assert not (row.base_failed and row.kept)
 
 
+#: The opening of the Universal Declaration of Human Rights, as clean text of several scripts.
+CLEAN = {
+    "zh": """鉴于对人类家庭所有成员的固有尊严及其平等的和不移的权利的承认,乃是世界自由、正义与和平的基础,
+鉴于对人权的无视和侮蔑已发展为野蛮暴行,这些暴行玷污了人类的良心,
+而一个人人享有言论和信仰自由并免予恐惧和匮乏的世界的来临,已被宣布为普通人民的最高愿望,
+鉴于为使人类不致迫不得已铤而走险对暴政和压迫进行反叛,有必要使人权受法治的保护,
+鉴于有必要促进各国间友好关系的发展,
+鉴于各联合国国家的人民已在联合国宪章中重申他们对基本人权、人格尊严和价值以及男女平等权利的信念,
+并决心促成较大自由中的社会进步和生活水平的改善,
+鉴于各会员国业已誓愿同联合国合作以促进对人权和基本自由的普遍尊重和遵行,
+鉴于对这些权利和自由的普遍了解对于这个誓愿的充分实现具有很大的重要性,
+因此现在,大会,发布这一世界人权宣言,作为所有人民和所有国家努力实现的共同标准,
+以期每一个人和社会机构经常铭念本宣言,努力通过教诲和教育促进对权利和自由的尊重,
+并通过国家的和国际的渐进措施,使这些权利和自由在各会员国本身人民及在其管辖下领土的人民中得到普遍和有效的承认和遵行。
+第一条 人人生而自由,在尊严和权利上一律平等。
+他们赋有理性和良心,并应以兄弟关系的精神相对待。
+第二条 人人有资格享有本宣言所载的一切权利和自由,
+不分种族、肤色、性别、语言、宗教、政治或其他见解、国籍或社会出身、财产、出生或其他身分等任何区别。
+第三条 人人有权享有生命、自由和人身安全。""",
+    "ru": """Принимая во внимание, что признание достоинства, присущего всем членам человеческой семьи, и равных и
+неотъемлемых прав их является основой свободы, справедливости и всеобщего мира; и принимая во внимание, что
+пренебрежение и презрение к правам человека привели к варварским актам, которые возмущают совесть человечества, и что
+создание такого мира, в котором люди будут иметь свободу слова и убеждений и будут свободны от страха и нужды,
+провозглашено как высокое стремление людей; и принимая во внимание, что необходимо, чтобы права человека охранялись
+властью закона в целях обеспечения того, чтобы человек не был вынужден прибегать, в качестве последнего средства, к
+восстанию против тирании и угнетения; и принимая во внимание, что необходимо содействовать развитию дружественных
+отношений между народами. Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом
+и совестью и должны поступать в отношении друг друга в духе братства.""",
+    "en": """Whereas recognition of the inherent dignity and of the equal and inalienable rights of all members of the
+human family is the foundation of freedom, justice and peace in the world, whereas disregard and contempt for human
+rights have resulted in barbarous acts which have outraged the conscience of mankind, and the advent of a world in which
+human beings shall enjoy freedom of speech and belief and freedom from fear and want has been proclaimed as the highest
+aspiration of the common people, whereas it is essential, if man is not to be compelled to have recourse, as a last
+resort, to rebellion against tyranny and oppression, that human rights should be protected by the rule of law, whereas
+it is essential to promote the development of friendly relations between nations. All human beings are born free and
+equal in dignity and rights. They are endowed with reason and conscience and should act towards one another in a spirit
+of brotherhood. Everyone is entitled to all the rights and freedoms set forth in this Declaration, without distinction of
+any kind, such as race, colour, sex, language, religion, political or other opinion, national or social origin, property,
+birth or other status. Everyone has the right to life, liberty and security of person. No one shall be held in slavery or
+servitude; slavery and the slave trade shall be prohibited in all their forms.""",
+}
+
+
+def test_quality_rejects_noise_and_keeps_clean_text_of_several_scripts():
+    """The noise is random bytes as wrapped base64 and random printable ASCII, made for the test."""
+    rng = np.random.default_rng(1)
+    sizes = (1_800, 2_500, 4_000, 5_000, 20_000)
+    noise = [base64.encodebytes(rng.bytes(n)).decode()[:n] for n in sizes]
+    noise += [" ".join("".join(map(chr, rng.integers(33, 127, 60))) for _ in range(n // 60)) for n in sizes]
+    found = quality.measure(pa.array(noise))
+    assert not found["base_failed"].any() and not found["kept"].any()
+    assert quality.measure(pa.array([*CLEAN.values(), "\n".join(CLEAN.values())]))["kept"].all()
+
+
 def test_quality_filter_keeps_all_columns(docs):
     kept = quality.keep_good(docs)
     assert kept.schema == docs.schema

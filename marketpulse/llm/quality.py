@@ -1,6 +1,6 @@
 """Quality rules: reject texts that compress too well (repetition) or hardly at all (noise).
 
-Every text is compressed with zstandard, once as a whole and once in fixed chunks. The compressed share of the
+Every text is compressed with zstandard, once as a whole and once in overlapping chunks. The compressed share of the
 whole shows repetition at any distance; the best and worst chunk show a repetitive or random part inside an
 otherwise ordinary text. Short texts compress worse than long ones, so the allowed band depends on the length.
 """
@@ -22,6 +22,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 CHUNK_BYTES = 4096
+#: Chunks start this far apart, so that a bad part of about a chunk's size nearly fills one wherever it stands.
+CHUNK_STEP = 1024
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -86,15 +88,20 @@ def _repeated_lines(texts: Texts) -> np.ndarray:
 
 
 def _ratios(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Compressed share of each whole text, and of its lowest and highest full chunk (of the whole if none)."""
+    """Compressed share of each whole text, and of its lowest and highest chunk (of the whole if it is shorter than one).
+
+    The last chunk reaches back from the end of the text.
+    """
     compress = zstandard.ZstdCompressor(level=3, write_content_size=False).compress
     whole, low, high = (np.zeros(texts.count) for _ in range(3))
     for i, (start, end) in enumerate(zip(texts.offsets[:-1], texts.offsets[1:])):
         if end > start:
             whole[i] = len(compress(texts.bytes[start:end])) / (end - start)
+            last = end - CHUNK_BYTES
             chunks = [
                 len(compress(texts.bytes[at : at + CHUNK_BYTES])) / CHUNK_BYTES
-                for at in range(start, end - CHUNK_BYTES + 1, CHUNK_BYTES)
+                for at in (*range(start, last, CHUNK_STEP), last)
+                if at >= start
             ] or [whole[i]]
             low[i], high[i] = min(chunks), max(chunks)
     return whole, low, high

@@ -102,6 +102,19 @@ def test_quality_rejects_noise_and_keeps_clean_text_of_several_scripts():
     assert quality.measure(pa.array([*CLEAN.values(), "\n".join(CLEAN.values())]))["kept"].all()
 
 
+def test_quality_finds_a_bad_part_wherever_it_stands():
+    """The words, the numbered spam and the random bytes are made up."""
+    rng = np.random.default_rng(2)
+    words = ["".join(rng.choice(list("etaoinshrdlu"), rng.integers(2, 9))) for _ in range(1_500)]
+    clean = " ".join(words[int(1_500 * x**3)] for x in rng.random(4_000))
+    spam = "\n".join(f"cheap pills today {i}" for i in range(1_000))[:3_800]
+    noise = base64.encodebytes(rng.bytes(4_000)).decode()[:3_800]
+    assert quality.measure(pa.array([clean[:4_200], clean[:12_000]]))["kept"].all()
+    mixed = [clean[:at] + bad + clean[at:size] for bad in (spam, noise) for size in (4_200, 12_000) for at in (0, 1_500, size // 2, size)]
+    found = quality.measure(pa.array(mixed))
+    assert not found["base_failed"].any() and not found["kept"].any()
+
+
 def test_quality_filter_keeps_all_columns(docs):
     kept = quality.keep_good(docs)
     assert kept.schema == docs.schema

@@ -33,6 +33,8 @@ NOTICES = {
     "cc0 1 0": "cc0-1.0",
 }
 TAG = "spdx license identifier"
+#: Labels that name no licence: beside a licence expression they forbid nothing.
+NO_LICENCE = frozenset({"reserved"})
 #: Licences that allow use of the text; every other label does not.
 ALLOWED = frozenset({"apache-2.0", "mit", "bsd", "bsd-2-clause", "bsd-3-clause", "isc", "cc-by", "cc-by-4.0", "cc0-1.0"})
 
@@ -97,6 +99,16 @@ def evaluate(postfix: list[str], allowed: frozenset[str] = ALLOWED) -> tuple[boo
     return stack.pop()
 
 
+def _unnamed(base: set[str], notices: set[str], identifiers: set[str]) -> set[str]:
+    """The licences of phrases and notices that no identifier of an expression names.
+
+    `gpl-2.0-only` names the notice `gpl-2.0`. A base phrase is less exact: `gpl` also stands in the name of the LGPL.
+    """
+    exact = [f"{x.replace('+', '-')}-" for x in identifiers]
+    left = {x for x in notices if not any(y.startswith(f"{x}-") for y in exact)}
+    return left | {x for x in base - NO_LICENCE if not any(f"{x}-" in y for y in exact)}
+
+
 class Scanner:
     def __init__(self, base: dict[str, str], notices: dict[str, str], allowed: frozenset[str]):
         self.base, self.notices, self.allowed = base, notices, allowed
@@ -111,8 +123,9 @@ class Scanner:
         line = f" {b' '.join(words).decode('utf-8', 'surrogatepass')} "
         places: list[int] = []
         base: set[str] = set()
-        named: set[str] = set()
-        usable, tagged, word, done = True, False, 0, 0
+        noticed: set[str] = set()
+        stated: set[str] = set()
+        usable, mentioned, word, done = True, False, 0, 0
         for end, phrase in self.automaton.iter(line):
             if phrase in self.base:
                 word += line.count(" ", done, end)
@@ -120,18 +133,16 @@ class Scanner:
                 places.append(word - phrase.count(" ") - 1)
                 base.add(self.base[phrase])
             if phrase in self.notices:
-                named.add(self.notices[phrase])
-            tagged |= phrase == TAG
-        for match in _TAG_TEXT.finditer(raw.lower()) if tagged else ():
+                noticed.add(self.notices[phrase])
+            mentioned |= phrase == TAG
+        for match in _TAG_TEXT.finditer(raw.lower()) if mentioned else ():
             if postfix := parse_expression(match[1].decode("utf-8", "replace")):
                 allowed, found = evaluate(postfix, self.allowed)
                 usable &= allowed
-                named |= found
-            else:
-                tagged = False
-        labels = base | named
-        usable &= tagged or labels <= self.allowed
-        score = 1.0 if tagged else 0.9 if named else 0.5 if base else 0.0
+                stated |= found
+        labels = base | noticed | stated
+        usable &= (_unnamed(base, noticed, stated) if stated else labels) <= self.allowed
+        score = 1.0 if stated else 0.9 if noticed else 0.5 if base else 0.0
         first, last = (min(places), max(places)) if places else (None, None)
         return len(words), len(places), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), usable, score
 
@@ -146,7 +157,7 @@ def scan_licenses(
 
     `n_base`, `first_word` and `last_word` count and locate the base phrases (null when there are none). `labels`
     adds the licences named by notices and tags; `allowed` tells whether they let the text be used (true when
-    none is named). `score` is how exact the evidence is: 1 a valid tag, 0.9 a notice, 0.5 a base phrase, else 0.
+    none is named): every expression must, and so must each licence that only a notice or phrase names. `score` is how exact the evidence is: 1 a valid tag, 0.9 a notice, 0.5 a base phrase, else 0.
     A null text is an empty one; repeated rows each get a result; other columns aren't read.
     """
 

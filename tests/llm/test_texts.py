@@ -262,6 +262,18 @@ def test_licence_phrases_and_expressions():
     assert licenses.parse_expression("( and") == []
 
 
+def test_licence_notices_count_beside_a_tag():
+    scan = licenses.Scanner(licenses.BASE_PHRASES, licenses.NOTICES, licenses.ALLOWED)
+    gpl, tag = "GNU General Public License, version 3", "SPDX-License-Identifier:"
+    cases = {
+        f"{tag} MIT\n{gpl}": (False, 1.0), f"An SPDX license identifier is missing. {gpl}": (False, 0.9),
+        f"{tag} MIT OR GPL-3.0-or-later\n{gpl}": (True, 1.0), f"{tag} MIT OR LGPL-3.0\nGNU General Public License version 3": (False, 1.0),
+        f"{tag} BSD-3-Clause\nAll rights reserved.": (True, 1.0), f"{tag} MIT\n{tag} ?": (True, 1.0),
+        "An SPDX license identifier is missing.": (True, 0.0), f"{tag} GPL-3.0": (False, 1.0),
+    }
+    assert {text: scan(text)[-2:] for text in cases} == cases
+
+
 def test_language_network_learns_and_marks_the_unknown(spark):
     rng = np.random.default_rng(0)
     made = [("aa", "kalo mira tesu"), ("bb", "grzt schw blunk")]

@@ -119,10 +119,12 @@ def fit(texts: list[str], languages: list[str], steps: int = 600, rate: float =
 def train(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, seed: int = 0) -> ByteNetwork | None:
     """Fit on at most `sample_texts` texts of `labelled` (text, lang), chosen by a hash of the text.
 
-    Rows without text or lang are left out. None when no labelled text is left.
+    Copies of a text with the same lang count once, so a large group of them can't fill the sample. Rows without text or lang are left out. None when no labelled text is left.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null and text != ''")
-    sample = rows.orderBy(F.xxhash64("text", F.lit(seed)), "lang").limit(sample_texts).collect()
+    rows = rows.withColumn("draw", F.xxhash64("text", F.lit(seed)))
+    drawn = rows.select("draw", "lang").distinct().orderBy("draw", "lang").limit(sample_texts)
+    sample = rows.join(drawn, ["draw", "lang"], "left_semi").dropDuplicates(["draw", "lang"]).orderBy("draw", "lang").collect()
     return fit([r.text for r in sample], [r.lang for r in sample], seed=seed) if sample else None
 
 

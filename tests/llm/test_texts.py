@@ -283,3 +283,9 @@ def test_language_network_learns_and_marks_the_unknown(spark):
     found = {r.doc_id: r.lang_pred for r in language.predict_languages(docs, network).collect()}
     assert found == {r[0]: r[2] for r in rows[40:]} | {98: "und", 99: "und"}
     assert {r.lang_pred for r in language.predict_languages(docs, None).collect()} == {"und"}
+
+
+def test_copies_of_a_text_take_one_place_in_the_training_sample(spark):
+    rows = [(f"made up text {lang}", lang) for lang in ("aa", "bb", "cc", "dd") for _ in range(20)]
+    network = language.train(spark.createDataFrame(rows, "text string, lang string"), sample_texts=4)
+    assert network.languages == ["aa", "bb", "cc", "dd"]

@@ -130,10 +130,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     profiles = _profiles(kinds)
     runs = _runs(profiles)
 
-    shared = runs.groupBy("run").agg(F.min("key").alias("leader"), F.max("key").alias("last"), F.max("piece").alias("piece"))
-    shared = stored(shared.where("piece and leader != last").select("run", "leader"), "shared-runs")
+    # One number counts both the runs and, above bit 40, the pieces: most runs occur once, and this keeps their rows small.
+    shared = runs.groupBy("run").agg(F.sum(F.when(F.col("piece"), (1 << 40) + 1).otherwise(F.lit(1).cast("long"))).alias("counts"))
+    shared = stored(shared.where(f"counts > {(1 << 40) + 1}").select("run"), "shared-runs")
     met = stored(runs.join(shared, "run"), "line-runs")
-    pairs = met.where("key != leader").select("key", "length", "classes", "leader").distinct().alias("a")
+    leaders = met.groupBy("run").agg(F.min("key").alias("leader"))
+    pairs = met.join(leaders, "run").where("key != leader").select("key", "length", "classes", "leader").distinct().alias("a")
     leaders = profiles.select("key", "length", "classes").alias("b")
     pairs = pairs.join(leaders, F.col("a.leader") == F.col("b.key")).where(_may_be_similar("a", "b") | _may_be_similar("b", "a"))
     links = stored(_near(stored(pairs.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")), "line-pairs"), kinds), "line-links")

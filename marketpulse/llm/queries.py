@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm import chat, decontaminate, language, licenses, line_dedup, mixing, quality, sharding, shingle_join, token_files
+from marketpulse.llm import (
+    chat, decontaminate, language, licenses, line_dedup, manifest, mixing, quality, sharding, shingle_join, token_files, vector_codes,
+)
 from marketpulse.session import run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -93,3 +95,15 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = F.coalesce("removed_lines", F.array().cast("array<int>"))
     rows = docs.select("doc_id").join(removed, "doc_id", "left").select("doc_id", found.alias("removed_lines"))
     return rows.withColumn("n_removed", F.size("removed_lines").cast("long"))
+
+
+def manifest_proofs(documents: DataFrame, received: DataFrame) -> DataFrame:
+    """Which of the received documents are still those of the corpus, by the Merkle manifest of the corpus."""
+    found = manifest.prove(manifest.build_manifest(manifest.leaf_digests(documents)), manifest.leaf_digests(received))
+    verified = (F.col("folded_root") == F.col("root")).alias("verified")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root", verified)
+
+
+def vector_codes_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short codes for all stored embeddings, with what they lose by it."""
+    return vector_codes.vector_report(_table(spark, tables_dir, "embeddings"))

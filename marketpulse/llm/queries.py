@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.llm import (
-    chat, decontaminate, language, licenses, line_dedup, manifest, mixing, quality, sharding, shingle_join, token_files, vector_codes,
+    chat, decontaminate, language, licenses, line_dedup, manifest, mixing, quality, sharding, shingle_join, substring_dedup,
+    token_files, vector_codes,
 )
 from marketpulse.session import run_dir
 
@@ -107,3 +108,9 @@ def manifest_proofs(documents: DataFrame, received: DataFrame) -> DataFrame:
 def vector_codes_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Short codes for all stored embeddings, with what they lose by it."""
     return vector_codes.vector_report(_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document belong to passages that stand earlier in the corpus, and what is left."""
+    kept = substring_dedup.drop_repeated_passages(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

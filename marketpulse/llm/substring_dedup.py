@@ -1,13 +1,13 @@
 """Removal of long passages that stand earlier in the corpus, found by recompression.
 
 A text is a row of symbols, at first its words. Runs of one symbol get a name, and then, round by round, pairs of
-neighbours do: every symbol draws a side, and a left one followed by a right one become a new symbol. A name is a hash of
-what it stands for, so all tasks use the same names without asking each other, and equal passages have equal symbols but
-for a few at their ends, which depend on what stands around.
+neighbours do: every symbol draws a side, and a left one followed by a right one become a new symbol. At last, each few
+neighbours get a name together. A name is a hash of what it stands for, so all tasks use the same names without asking
+each other, and equal passages have equal symbols but for a few at their ends, which depend on what stands around.
 
-Every window of words is represented by a symbol inside it that depends on the window alone, one of the highest round
-that has any. Neighbouring windows mostly have the same one and form a stretch. A symbol found once rules out all
-windows of its stretch; only stretches with a shared symbol are compared, whole at first, then window by window where
+Every window of words is represented by one of the last names inside it that depend on the window alone, the one with
+the smallest hash. Neighbouring windows mostly have the same one and form a stretch. A name found once rules out all
+windows of its stretch; only stretches with a shared name are compared, whole at first, then window by window where
 stretches differ.
 """
 
@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpulse.llm.storage import stored
-from marketpulse.llm.words import Texts, mix, slices, window_starts
+from marketpulse.llm.words import Texts, mix, slices, window_hashes, window_starts
 
 WINDOW = 20
-ROUNDS = 8
+ROUNDS = 2
+NEIGHBOURS = 4
 
 _FACTOR = 0xD6E8FEB86659FD93
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
@@ -53,32 +54,56 @@ def _named_runs(words: np.ndarray, head: np.ndarray) -> tuple[np.ndarray, np.nda
     return mix(words[begins] * np.uint64(_FACTOR) + lengths), head[begins], np.cumsum(new) - 1
 
 
-def representatives(words: np.ndarray, head: np.ndarray, starts: np.ndarray, width: int, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+def _joined_pairs(symbols: np.ndarray, first: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One round: which symbols are right ones, which new symbols begin where, and the new number of each old symbol."""
+    right = (mix(symbols + np.uint64(turn + 1)) & np.uint64(1)).astype(bool)
+    joined = np.zeros(len(symbols) + 1, bool)
+    joined[1:-1] = ~right[:-1] & right[1:] & ~first[1:]
+    return right, joined, np.cumsum(~joined) - 1
+
+
+def _smallest(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The place of the smallest value in each range [low, high), the first of equal ones."""
+    best = np.arange(len(values))
+    found, size, step = best[low], high - low, 1
+    while True:
+        now = np.flatnonzero((size >= step) & (size < 2 * step))
+        one, two = best[low[now]], best[high[now] - step]
+        found[now] = np.where(values[one] <= values[two], one, two)
+        if 2 * step > size.max(initial=0):
+            return found
+        one, two = best[:-step], best[step:]
+        best = np.where(values[one] <= values[two], one, two)
+        step *= 2
+
+
+def representatives(words: np.ndarray, head: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Per window of `width` words a symbol that equal windows share, and a number for the place where it stands.
 
     `head` marks the words that begin a text. Of a window, the symbols from `low` up to `high` depend on nothing
     outside it: a run at its border may go on beyond, and a border symbol may have joined a neighbour out there.
-    Windows without such a symbol, such as those within one run, stand for themselves.
+    Windows that have too few such symbols, like those within one run, stand for themselves.
     """
     symbols, first, run = _named_runs(words, head)
     low, high = run[starts] + 1, run[starts + width - 1]
     chosen, place = _Passages(words)(starts, starts + width), -1 - starts
-    for turn in range(rounds):
-        inside = np.flatnonzero(low < high)
-        if not len(inside):
-            break
-        chosen[inside], place[inside] = symbols[low[inside]], turn * len(words) + low[inside]
-        right = (mix(symbols + np.uint64(turn + 1)) & np.uint64(1)).astype(bool)
-        joined = np.zeros(len(symbols) + 1, bool)
-        joined[1:-1] = ~right[:-1] & right[1:] & ~first[1:]
+    inside = np.flatnonzero(low < high)
+    low, high = low[inside], high[inside]
+    for turn in range(ROUNDS):
+        right, joined, number = _joined_pairs(symbols, first, turn)
         begins = np.flatnonzero(~joined[:-1])
-        number = np.cumsum(~joined) - 1
-        new = symbols[begins]
-        pairs = np.flatnonzero(joined[begins + 1])
+        new, pairs = symbols[begins], np.flatnonzero(joined[begins + 1])
         new[pairs] = mix(new[pairs] * np.uint64(_FACTOR) + symbols[begins[pairs] + 1])
-        low[inside] = number[low[inside] + right[low[inside]]]
-        high[inside] = number[high[inside] - ~right[high[inside] - 1]]
+        low, high = number[low + right[low]], number[high - ~right[high - 1]]
         symbols, first = new, first[begins]
+        left = low < high
+        inside, low, high = inside[left], low[left], high[left]
+    enough = high - low >= NEIGHBOURS
+    inside, low, high = inside[enough], low[enough], high[enough]
+    if len(inside):
+        names = window_hashes(symbols, NEIGHBOURS)
+        place[inside] = _smallest(names, low, high - NEIGHBOURS + 1)
+        chosen[inside] = names[place[inside]]
     return chosen, place
 
 
@@ -146,14 +171,15 @@ def repeated_stretches(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     Earlier means in a document of smaller doc_id, or before in the same document. `docs` has doc_id and text.
     """
     stretches = stored(_all_stretches(docs, width), "stretches")
-    shared = stretches.groupBy(F.col("symbol").alias("shared")).agg(F.count("*").alias("times"), (F.min("content") != F.max("content")).alias("differ"))
-    shared = stretches.join(shared.where("times > 1"), F.col("symbol") == F.col("shared")).select(*stretches.columns, "differ")
-    shared = stored(shared, "shared-stretches")
-    whole = _later(shared.select("symbol", "content", "doc_id", "start", "windows"), "symbol", "content")
+    several = stretches.groupBy(F.col("symbol").alias("shared")).count().where("count > 1")
+    shared = stored(stretches.join(several, F.col("symbol") == F.col("shared")).select(*stretches.columns), "shared-stretches")
+    whole = _later(shared, "symbol", "content")
 
     # Of stretches with the same symbol but other words around, the first of each kind is compared window by window.
-    kinds = shared.where("differ").groupBy("symbol", "content").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first"))
-    single = _later(stored(_windows(docs, kinds.select("first.*"), width), "windows"), "code")
+    kinds = stored(shared.groupBy("symbol", "content").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first")), "kinds-of-stretches")
+    differ = kinds.groupBy(F.col("symbol").alias("shared")).count().where("count > 1")
+    kinds = kinds.join(differ, F.col("symbol") == F.col("shared")).select("first.*")
+    single = _later(stored(_windows(docs, kinds, width), "windows"), "code")
     return whole.select("doc_id", "start", "windows").union(single.select("doc_id", "start", F.lit(1)))
 
 

@@ -37,16 +37,22 @@ _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 
 
 class Encoder:
-    """Token ids of many texts. Words come again and again, so each is encoded once and remembered."""
+    """Token ids of many texts. Words come again and again, so each is encoded once and remembered.
 
-    def __init__(self, tokenizer_json: str):
+    Where a text spells out a special token, it gets that token's id, as the tokenizer has it; with
+    `special_tokens=False` it is text like any other.
+    """
+
+    def __init__(self, tokenizer_json: str, special_tokens: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         settings = json.loads(tokenizer_json)
         before = settings.get("pre_tokenizer") or {}
         if settings.get("normalizer") or before.get("type") != "ByteLevel" or before.get("add_prefix_space"):
             raise ValueError("only byte-level tokenizers without normalizer and prefix space are supported")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special_tokens
+        added = [x["content"] for x in settings.get("added_tokens") or () if special_tokens or not x["special"]]
+        self._added = regex.compile("|".join(map(regex.escape, added))) if added else None
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.dtype = np.dtype("<u2" if self.bits <= 16 else "<u4")
         (self._break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
@@ -66,6 +72,9 @@ class Encoder:
     def _encode(self, pieces: list[str]) -> list[bytes]:
         known = self._known
         table = [known.get(x) for x in pieces]
+        for i, x in enumerate(pieces):
+            if table[i] is None and self._added and self._added.search(x):
+                table[i] = np.array(self.tokenizer.encode(x, add_special_tokens=False).ids, self.dtype).tobytes()
         missing = [i for i, x in enumerate(table) if x is None]
         split = [_SPLIT.findall(pieces[i]) for i in missing]
         new = {x for words in split for x in words if x not in known}
@@ -86,6 +95,8 @@ class Encoder:
             return np.zeros(0, self.dtype), np.zeros(0, np.int64)
         text = pc.fill_null(text.cast(pa.large_string()), "")
         whole = pc.match_substring_regex(text, _INSIDE_SPACES)
+        if self._added:
+            whole = pc.or_(whole, pc.match_substring_regex(text, self._added.pattern))
         pieces = pc.split_pattern(pc.if_else(whole, "", text), " ")
         counts = pc.list_value_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
         ends = np.cumsum(counts)
@@ -104,22 +115,24 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> Encoder:
+def _encoder(tokenizer_json: str, special_tokens: bool) -> Encoder:
     """One encoder for all tasks of a worker process, with the words it has learnt."""
-    return Encoder(tokenizer_json)
+    return Encoder(tokenizer_json, special_tokens)
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, shard_tokens: int = SHARD_TOKENS) -> None:
+def write_token_files(
+    docs: DataFrame, path: str, tokenizer_json: str, shard_tokens: int = SHARD_TOKENS, special_tokens: bool = True
+) -> None:
     """Encode every text of `docs` and write the shards below `path`, in ascending doc_id order.
 
     `tokenizer_json` is the content of a tokenizer file of the tokenizers library. Null and empty texts have only
     the end id; a null doc_id comes first; repeated rows are written as often as they come. A text longer than a
-    shard has one to itself. Columns other than doc_id and text aren't read.
+    shard has one to itself. Columns other than doc_id and text aren't read. `special_tokens` is that of `Encoder`.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(shared.value)
+        encode = _encoder(shared.value, special_tokens)
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
         shard = size = 0
 
@@ -179,3 +192,29 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     same = rows.first_id.eqNullSafe(index.first_id) & (rows.shard == index.shard)
     start = (F.col("before") + F.col("within")).alias("start")
     return rows.join(index, same).select("doc_id", start, rows.n_tokens, "ids_crc32")
+
+
+def count_token(spark: SparkSession, path: str, token: int) -> int:
+    """How often a token stands in the stored shards, from their rank directories."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrices = (WaveletMatrix.from_bytes(x.as_buffer().to_pybytes()) for x in batch.column("body"))
+            yield pa.RecordBatch.from_pydict({"count": np.array([x.rank(token, x.size) for x in matrices], np.int64)})
+
+    return spark.read.schema(SHARDS).parquet(path).select("body").mapInArrow(run, "count long").agg(F.sum("count")).first()[0] or 0
+
+
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """Every occurrence of a token in the stored shards, which aren't decoded for it: doc_id and place in the document, from 0."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                at = WaveletMatrix.from_bytes(batch.column("body")[i].as_buffer().to_pybytes()).occurrences(token)
+                ends = np.cumsum(batch.column("lengths")[i].values.to_numpy())
+                owner = np.searchsorted(ends, at, "right")
+                places = at - np.append(0, ends)[owner]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_ids")[i].values.take(pa.array(owner)), pa.array(places)], ["doc_id", "place"])
+
+    return spark.read.schema(SHARDS).parquet(path).select("lengths", "doc_ids", "body").mapInArrow(run, "doc_id long, place long")

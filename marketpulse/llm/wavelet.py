@@ -1,7 +1,8 @@
 """A wavelet matrix over token ids: one bit-plane per id bit, each with a rank directory.
 
 The planes take as many bits a token as the largest id needs and answer, without unpacking the sequence: the
-token at a position, how often a token occurs before a position, and where its k-th occurrence is.
+token at a position, how often a token occurs before a position, and where its occurrences are. A rank directory holds
+the ones before each block of 512 bits; it is stored with the planes.
 """
 
 from __future__ import annotations
@@ -9,13 +10,19 @@ from __future__ import annotations
 import numpy as np
 
 BLOCK = 512
-_MAGIC = b"WMX1"
+_MAGIC = b"WMX2"
+_BLOCKS_AT_ONCE = 4_096
+
+
+def _directory(plane: np.ndarray) -> np.ndarray:
+    """Ones before each block of a plane, and at last in all of it."""
+    counts = np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), BLOCK // 8), dtype=np.uint32) if len(plane) else plane
+    return np.concatenate((np.zeros(1, np.uint32), np.cumsum(counts, dtype=np.uint32)))
 
 
 class WaveletMatrix:
-    def __init__(self, size: int, planes: list[np.ndarray], zeros: list[int]):
-        self.size, self.planes, self.zeros = size, planes, zeros
-        self._ranks: list[np.ndarray] | None = None
+    def __init__(self, size: int, planes: list[np.ndarray], zeros: list[int], ranks: list[np.ndarray]):
+        self.size, self.planes, self.zeros, self.ranks = size, planes, zeros, ranks
 
     @classmethod
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
@@ -27,11 +34,11 @@ class WaveletMatrix:
             low = np.compress(~ones, ids)
             zeros.append(len(low))
             ids = np.concatenate((low, np.compress(ones, ids)))
-        return cls(len(ids), planes, zeros)
+        return cls(len(ids), planes, zeros, [_directory(p) for p in planes])
 
     def to_bytes(self) -> bytes:
         head = np.array([self.size, len(self.planes), *self.zeros], "<i8").tobytes()
-        return b"".join((_MAGIC, head, *(p.tobytes() for p in self.planes)))
+        return b"".join((_MAGIC, head, *(x.tobytes() for pair in zip(self.ranks, self.planes) for x in pair)))
 
     @classmethod
     def from_bytes(cls, data: bytes) -> WaveletMatrix:
@@ -39,8 +46,10 @@ class WaveletMatrix:
             raise ValueError("not a wavelet matrix")
         size, bits = (int(x) for x in np.frombuffer(data, "<i8", 2, 4))
         zeros = np.frombuffer(data, "<i8", bits, 20).tolist()
-        width, at = (size + 7) // 8, 20 + 8 * bits
-        return cls(size, [np.frombuffer(data, np.uint8, width, at + k * width) for k in range(bits)], zeros)
+        width, blocks, at = (size + 7) // 8, (size + BLOCK - 1) // BLOCK + 1, 20 + 8 * bits
+        starts = [at + k * (width + 4 * blocks) for k in range(bits)]
+        ranks = [np.frombuffer(data, "<u4", blocks, x) for x in starts]
+        return cls(size, [np.frombuffer(data, np.uint8, width, x + 4 * blocks) for x in starts], zeros, ranks)
 
     def decode(self) -> np.ndarray:
         """The whole sequence, by undoing the moves from the lowest plane up."""
@@ -55,20 +64,32 @@ class WaveletMatrix:
             ids = before
         return ids
 
+    def _bits(self, level: int, block: np.ndarray) -> np.ndarray:
+        """The bits of some blocks of a plane, a row each; zeros behind the end."""
+        places = block[..., None] * (BLOCK // 8) + np.arange(BLOCK // 8)
+        plane = self.planes[level]
+        found = plane[np.minimum(places, len(plane) - 1)] if len(plane) else np.zeros(places.shape, np.uint8)
+        return np.unpackbits(np.where(places < len(plane), found, 0).astype(np.uint8), axis=-1, bitorder="little")
+
     def _ones(self, level: int, at: np.ndarray) -> np.ndarray:
         """Ones of a plane before each position."""
-        if self._ranks is None:
-            step = BLOCK // 8
-            self._ranks = [
-                np.concatenate(([0], np.cumsum(np.add.reduceat(np.bitwise_count(p), np.arange(0, len(p), step), dtype=np.int64))))
-                if len(p) else np.zeros(1, np.int64)
-                for p in self.planes
-            ]
         at = np.asarray(at, np.int64)
         block = at // BLOCK
-        padded = np.concatenate((self.planes[level], np.zeros(BLOCK // 8, np.uint8)))
-        near = np.unpackbits(padded[(block * (BLOCK // 8))[..., None] + np.arange(BLOCK // 8)], axis=-1, bitorder="little")
-        return self._ranks[level][block] + (near * (np.arange(BLOCK) < (at % BLOCK)[..., None])).sum(-1, dtype=np.int64)
+        near = self._bits(level, block) * (np.arange(BLOCK) < (at % BLOCK)[..., None])
+        return self.ranks[level][block].astype(np.int64) + near.sum(-1, dtype=np.int64)
+
+    def _places(self, level: int, bit: int, numbers: np.ndarray) -> np.ndarray:
+        """Where in a plane the bits of one kind with these numbers are, counted from 0."""
+        before = self.ranks[level].astype(np.int64)
+        if not bit:
+            before = np.arange(len(before)) * BLOCK - before
+        out = np.empty(len(numbers), np.int64)
+        for low in range(0, len(numbers), _BLOCKS_AT_ONCE):
+            some = numbers[low : low + _BLOCKS_AT_ONCE]
+            block = np.searchsorted(before[:-1], some, "right") - 1
+            seen = np.cumsum(self._bits(level, block) == bit, axis=1, dtype=np.int16)
+            out[low : low + len(some)] = block * BLOCK + (seen > (some - before[block])[:, None]).argmax(1)
+        return out
 
     def access(self, at: np.ndarray) -> np.ndarray:
         """The tokens at some positions."""
@@ -98,22 +119,18 @@ class WaveletMatrix:
         low, high = self._range(token, end)
         return high - low
 
-    def select(self, token: int, k: int) -> int:
-        """The position of the k-th occurrence of a token, from 0; an IndexError beyond the last."""
+    def occurrences(self, token: int, first: int = 0, count: int | None = None) -> np.ndarray:
+        """The positions of a token, from its occurrence number `first` on, in ascending order."""
         low, high = self._range(token, self.size)
-        if not 0 <= k < high - low:
-            raise IndexError(k)
-        at = low + k
+        at = np.arange(low + first, high if count is None else min(high, low + first + count))
         for level in reversed(range(len(self.planes))):
-            one = token >> (len(self.planes) - 1 - level) & 1
-            goal = at - self.zeros[level] if one else at
-            left, right = 0, self.size - 1
-            while left < right:
-                middle = (left + right) // 2
-                ones = int(self._ones(level, np.array([middle + 1]))[0])
-                if (ones if one else middle + 1 - ones) > goal:
-                    right = middle
-                else:
-                    left = middle + 1
-            at = left
+            bit = token >> (len(self.planes) - 1 - level) & 1
+            at = self._places(level, bit, at - self.zeros[level] if bit else at)
         return at
+
+    def select(self, token: int, k: int) -> int:
+        """The position of the k-th occurrence of a token, from 0; an IndexError beyond the last."""
+        found = self.occurrences(token, k, 1) if k >= 0 else ()
+        if not len(found):
+            raise IndexError(k)
+        return int(found[0])

@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tokenizers import Tokenizer
+
 from marketpulse.llm import decontaminate, language, licenses, line_dedup, quality, queries, shingle_join, token_files
 from marketpulse.llm.wavelet import WaveletMatrix
 from marketpulse.session import run_dir
@@ -163,20 +165,46 @@ def test_benchmark_windows_match_a_plain_search(spark, docs):
 
 
 def test_token_files_return_what_the_tokenizer_gives(spark, docs):
+    """One made-up text spells out a special token."""
     path, settings = run_dir(spark, "tokens-test"), queries.tokenizer_json()
-    token_files.write_token_files(docs, path, settings, shard_tokens=500)
-    start, tokenizer = 0, token_files.Encoder(settings).tokenizer
-    for row in token_files.read_token_files(spark, path).orderBy("doc_id").collect():
-        ids = tokenizer.encode(TEXTS[row.doc_id] or "", add_special_tokens=False).ids + [0]
+    texts = [*TEXTS, "a <|endoftext|> b  <|endoftext|>"]
+    more = docs.select("doc_id", "text").union(spark.createDataFrame([(len(TEXTS), texts[-1])], "doc_id long, text string"))
+    token_files.write_token_files(more, path, settings, shard_tokens=500)
+    start, tokenizer, places = 0, Tokenizer.from_str(settings), {}
+    rows = token_files.read_token_files(spark, path).orderBy("doc_id").collect()
+    assert [r.doc_id for r in rows] == list(range(len(texts)))
+    for row in rows:
+        ids = tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids + [0]
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
+        for place, token in enumerate(ids):
+            places.setdefault(token, []).append((row.doc_id, place))
+    frequent = max(places, key=lambda x: len(places[x]))
+    for token in (50256, 0, frequent, 49_999):
+        assert token_files.count_token(spark, path, token) == len(places.get(token, ()))
+        assert sorted(map(tuple, token_files.find_token(spark, path, token).collect())) == places.get(token, [])
+
+
+def test_token_files_of_an_empty_table_and_of_repeated_rows(spark, docs):
+    empty, twice = run_dir(spark, "tokens-test"), run_dir(spark, "tokens-test")
+    token_files.write_token_files(docs.where("false"), empty, queries.tokenizer_json())
+    assert token_files.read_token_files(spark, empty).count() == token_files.count_token(spark, empty, 0) == 0
+    one = docs.where("doc_id = 5")
+    token_files.write_token_files(one.union(one), twice, queries.tokenizer_json())
+    rows = token_files.read_token_files(spark, twice).orderBy("start").collect()
+    assert [r.start for r in rows] == [0, rows[0].n_tokens] and rows[0].ids_crc32 == rows[1].ids_crc32
+
+
+def test_special_tokens_can_be_plain_text():
+    plain = token_files.Encoder(queries.tokenizer_json(), special_tokens=False)
+    assert 50256 not in plain(pa.array(["a <|endoftext|> b"]))[0] and 50256 in token_files.Encoder(queries.tokenizer_json())(pa.array(["a <|endoftext|> b"]))[0]
 
 
 def test_encoder_keeps_white_space_exact():
-    encoder = token_files.Encoder(queries.tokenizer_json())
+    encoder, tokenizer = token_files.Encoder(queries.tokenizer_json()), Tokenizer.from_str(queries.tokenizer_json())
     texts = ["a  b", "a   b", " a", "a ", "\n\n a \n\n b", "a\t \nb", "  ", "it's 's", "<|endoftext|> a", "a  b   c"]
     ids, lengths = encoder(pa.array(texts))
-    expected = [encoder.tokenizer.encode(x, add_special_tokens=False).ids + [0] for x in texts]
+    expected = [tokenizer.encode(x, add_special_tokens=False).ids + [0] for x in texts]
     assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == expected
 
 
@@ -187,7 +215,8 @@ def test_wavelet_matrix_answers_from_its_bytes():
     places = np.flatnonzero(ids == 7)
     assert matrix.rank(7, 1_500) == (ids[:1_500] == 7).sum()
     assert [matrix.select(7, k) for k in range(len(places))] == places.tolist()
-    assert matrix.rank(63, 3_000) == 0
+    assert matrix.rank(63, 3_000) == 0 and not len(matrix.occurrences(63))
+    assert all((matrix.occurrences(x) == np.flatnonzero(ids == x)).all() for x in range(50))
 
 
 def test_repeated_lines_keep_the_first_and_find_near_ones(spark):

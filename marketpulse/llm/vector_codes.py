@@ -1,8 +1,9 @@
 """Short codes for vectors: each of a few parts of a vector is replaced by the number of its nearest codebook entry.
 
-The nearest entry is looked up by grid cell. For a cell, the least and the greatest distance from its box to every entry
-are worked out once: an entry whose least distance is above another's greatest can't be nearest anywhere in the box. The
-few that are left are remembered for the cell, and only they are compared with the vectors in it, exactly, in integers.
+The nearest entry is looked up by grid cell. For a cell, bounds of the least and the greatest distance from its box to
+every entry are worked out once, from the box's centre and its half diagonal: an entry whose least distance is above
+another's greatest can't be nearest anywhere in the box. The few that are left are remembered for the cell, and only they
+are compared with the vectors in it, exactly, in integers.
 """
 
 from __future__ import annotations
@@ -17,18 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketpulse.llm.storage import stored
+from marketpulse.llm.words import mix
 
 PARTS = 4
 ENTRIES = 256
 ROUNDS = 4
 SCALE = 1024
-CELL_EDGE = 64
+CELL_EDGE = 16
 
-_CACHED_CELLS = 100_000
-_CELLS_AT_ONCE = 512
+_CACHED_CELLS = 20_000
 _ROWS_AT_ONCE = 2_048
 #: Distances of integers below this size, over up to 1,024 components, leave room for the entry's number in 64 bits.
 _LARGEST = 1 << 20
+#: More than the error of a distance of such integers in floating-point numbers.
+_ROUNDING = 0.01
 
 
 class CellCodebook:
@@ -37,27 +40,31 @@ class CellCodebook:
     def __init__(self, entries: np.ndarray, edge: int = CELL_EDGE):
         self.entries = entries
         self.edge = edge
-        self.cells: dict[bytes, np.ndarray] = {}
+        self._squares = (entries.astype(np.float64) ** 2).sum(1)
+        self.cells: dict[int, np.ndarray] = {}
 
     def _candidates(self, cells: np.ndarray) -> list[np.ndarray]:
-        low = (cells * self.edge)[:, None, :]
-        below, above = low - self.entries, self.entries - (low + self.edge - 1)
-        least = (np.maximum(np.maximum(below, above), 0) ** 2).sum(2)
-        greatest = (np.maximum(np.abs(below), np.abs(above)) ** 2).sum(2)
-        return [np.flatnonzero(x) for x in least <= greatest.min(1, keepdims=True)]
+        half = (self.edge - 1) / 2
+        centres = cells * self.edge + half
+        squares = (centres**2).sum(1)[:, None] - 2 * centres @ self.entries.T.astype(np.float64) + self._squares
+        distances, reach = np.sqrt(np.maximum(squares, 0)), half * np.sqrt(cells.shape[1]) + _ROUNDING
+        return [np.flatnonzero(x) for x in distances - reach <= distances.min(1, keepdims=True) + reach]
 
     def nearest(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per row the number of its nearest entry, the lowest of equally near ones, and the squared distance."""
-        cells, owner = np.unique(rows // self.edge, axis=0, return_inverse=True)
-        names = [x.tobytes() for x in cells]
+        cells = rows // self.edge
+        hashes = np.zeros(len(rows), np.uint64)
+        for component in np.ascontiguousarray(cells.T).view(np.uint64):
+            hashes = mix(hashes + component)
+        names, first, owner = np.unique(hashes, return_index=True, return_inverse=True)
+        names, cells = names.tolist(), cells[first]
         new = [i for i, x in enumerate(names) if x not in self.cells]
         if len(self.cells) + len(new) > _CACHED_CELLS:
             self.cells.clear()
             new = list(range(len(names)))
-        for at in range(0, len(new), _CELLS_AT_ONCE):
-            some = new[at : at + _CELLS_AT_ONCE]
-            self.cells.update(zip((names[i] for i in some), self._candidates(cells[some])))
-        found = [self.cells[names[i]] for i in owner.reshape(-1)]
+        self.cells.update(zip((names[i] for i in new), self._candidates(cells[new])))
+        known = [self.cells[x] for x in names]
+        found = [known[i] for i in owner.tolist()]
         counts = np.array([len(x) for x in found])
         entry = np.concatenate(found)
         distance = ((np.repeat(rows, counts, axis=0) - self.entries[entry]) ** 2).sum(1)

@@ -41,10 +41,20 @@ def _once(value: Column, name: str) -> Column:
     return F.explode(F.array(value)).alias(name)
 
 
-def _text(value: Column) -> Column:
-    """A JSON string or number as text; true, false, objects and arrays are null."""
-    scalar = F.schema_of_variant(value).rlike("^(STRING|BIGINT|DECIMAL|DOUBLE|FLOAT)")
-    return F.when(scalar, F.try_variant_get(value, "$", "string"))
+def _text(name: str) -> Column:
+    """A JSON string or number of ``_found`` as its text; true, false, objects and arrays are null.
+
+    A variant holds fractions, exponents and very long numbers by value, so their text is taken from the payload: of the
+    members with this name, the last with the same value.
+    """
+    value = F.col(f"_found.{name}")
+    kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+    member = rf'"{name}"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)'
+    number = F.try_variant_get(value, "$", "double")
+    spelled = F.filter(F.regexp_extract_all("_payload", F.lit(member), F.lit(1)), lambda n: n.try_cast("double") == number)
+    spelled = F.coalesce(F.try_element_at(spelled, F.lit(-1)), text)
+    plain = (kind == "STRING") | ((kind == "BIGINT") & (text != "0"))
+    return F.when(plain, text).when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), spelled)
 
 
 def parse_payload(decoded: DataFrame, schema: T.StructType, keep: Sequence[str]) -> DataFrame:
@@ -53,22 +63,19 @@ def parse_payload(decoded: DataFrame, schema: T.StructType, keep: Sequence[str])
     malformed or not a JSON object gives null in every field.
 
     The JSON reader stops after the first complete value, so the payload is
-    read as the only element of an array with a marker behind it: text after
-    the object, a second object or a missing bracket leaves the marker out of
-    place, and the payload counts as malformed.
+    read as the first of two array elements. The second holds the payload's
+    own hash, which no payload can contain: text after the object, a second
+    object or brackets that close the array early leave it out of place, and
+    the payload counts as malformed.
     """
-    read = T.StructType([
-        T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in schema.fields
-    ])
-    framed = T.StructType([T.StructField("v", T.ArrayType(read)), T.StructField("_end", T.BooleanType())])
-    text = F.concat(F.lit('{"v":['), F.col("raw_payload"), F.lit('],"_end":true}'))
-    parsed = decoded.select(*keep, _once(F.from_json(text, framed, {"allowSingleQuotes": "false"}), "_read"))
-    whole = F.when(F.col("_read._end") & (F.size("_read.v") == 1), F.get("_read.v", F.lit(0)))
-    parsed = parsed.select(*keep, whole.alias("_found"))
-    fields = [
-        (_text(F.col(f"_found.{f.name}")) if f.dataType == T.StringType() else F.col(f"_found.{f.name}")).alias(f.name)
-        for f in schema.fields
-    ]
+    read = [T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in schema.fields]
+    framed = T.ArrayType(T.StructType([*read, T.StructField("_end", T.LongType())]))
+    end = F.xxhash64("raw_payload")
+    text = F.concat(F.lit("["), F.col("raw_payload"), F.lit(',{"_end":'), end.cast("string"), F.lit("}]"))
+    parsed = decoded.select(*keep, F.col("raw_payload").alias("_payload"), _once(F.from_json(text, framed, {"allowSingleQuotes": "false"}), "_read"))
+    whole = F.when((F.size("_read") == 2) & (F.get("_read", F.lit(1))["_end"] == F.xxhash64("_payload")), F.get("_read", F.lit(0)))
+    parsed = parsed.select(*keep, "_payload", whole.alias("_found"))
+    fields = [(_text(f.name) if f.dataType == T.StringType() else F.col(f"_found.{f.name}")).alias(f.name) for f in schema.fields]
     return parsed.select(*keep, _once(F.struct(*fields), "_event")).select(*keep, "_event.*")
 
 

@@ -4,6 +4,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from marketpulse.functions.schemas import ORDER_SCHEMA
 from marketpulse.operators import ingest
 from marketpulse.plans import events
 from marketpulse.sources import tables
@@ -111,6 +112,26 @@ def test_payloads_that_are_not_one_whole_object_are_null(spark):
     assert all(value is None for r in rows[2:] for value in r[1:])
 
 
+@pytest.mark.parametrize("end", ['],"x":[1', "}", "]", ',{"_end":1}', ',{"_end":1}],[{"a":1}', '],"_end":true}', " {}", ",{}", ",", '],"v":[{"event_id":"x"}', "]]"])
+def test_payloads_that_imitate_a_frame_are_malformed(spark, end):
+    """Broken payloads made up for the test: a whole event with text behind it that might close whatever surrounds it."""
+    assert _parsed_ids(spark, [changed(BASE_ORDER) + end, changed(BASE_ORDER)]) == [None, BASE_ORDER["event_id"]]
+
+
+def test_numbers_read_as_text_keep_their_spelling(spark):
+    numbers = ["1" * 45, "1" * 44 + "2", "1.50", "1e3", "-0", "0.10E-2", "12", "-7", "123456789012345678901234567890"]
+    payloads = [changed(BASE_ORDER, note='"event_id": 1.5', event_id="?").replace('"?"', n) for n in numbers]
+    assert _parsed_ids(spark, payloads) == numbers
+    nested = '{"x": {"event_id": 2.50}, "event_id" : 1.50, "y": [{"event_id": 1.6e0, "z": 1}], "region": 2.50}'
+    assert _parsed_ids(spark, [nested]) == ["1.50"]
+
+
+def _parsed_ids(spark, payloads):
+    decoded = ingest.decode_envelopes(envelopes(spark, payloads))
+    rows = ingest.parse_payload(decoded, ORDER_SCHEMA, ("offset",)).orderBy("offset").collect()
+    return [r.event_id for r in rows]
+
+
 def test_objects_and_arrays_are_no_text(spark):
     payloads = [changed(BASE_ORDER, region=x) for x in ({"a": 1}, [1], False, 3)]
     decoded = ingest.decode_envelopes(envelopes(spark, payloads))

@@ -78,17 +78,12 @@ def test_product_windows_match_row_by_row(spark, table_dir):
         assert brute.same_double(row.revenue, sums[key])
 
 
-def test_unpivot_gives_two_rows_per_minute_and_drops_nulls(spark):
-    wide = spark.createDataFrame(
-        [(dt.datetime(2026, 10, 1, 0, 58), 30, 3278.68), (dt.datetime(2026, 10, 1, 0, 59), 23, None)],
-        "window_start timestamp, orders bigint, revenue double",
-    )
-    got = sorted(tuple(r) for r in metrics.unpivot_metrics(wide, ("orders", "revenue")).collect())
-    assert got == [
-        (dt.datetime(2026, 10, 1, 0, 58), "orders", 30.0),
-        (dt.datetime(2026, 10, 1, 0, 58), "revenue", 3278.68),
-        (dt.datetime(2026, 10, 1, 0, 59), "orders", 23.0),
-    ]
+def test_unpivot_leaves_out_what_a_minute_lacks(spark):
+    noon = dt.datetime(2027, 3, 14, 12)
+    wide = [(noon, 2, 50.0), (noon.replace(hour=13), None, 0.0), (noon.replace(hour=14), None, None)]
+    rows = spark.createDataFrame(wide, "window_start timestamp, payments bigint, payment_success_rate double")
+    got = {(r.window_start.hour, r.metric_name, r.metric_value) for r in metrics.unpivot_metrics(rows, ("payments", "payment_success_rate")).collect()}
+    assert got == {(12, "payments", 2.0), (12, "payment_success_rate", 50.0), (13, "payment_success_rate", 0.0)}
 
 
 def test_unpivot_minute_metrics_layout(spark, small_tables):

@@ -53,8 +53,10 @@ def read_rules(
     required: Sequence[str],
     instant: Column | None = None,
     finite_amounts: bool = False,
+    versions: Sequence[int] = (1,),
 ) -> list[Rule]:
-    """Rules 1-4 shared by both event types, in order.
+    """Rules 1-4 shared by both event types, in order.  ``versions`` are the
+    schema versions that pass.
 
     ``instant`` is the parsed event_time when the caller has already
     computed it; otherwise the text is parsed here.  NaN and infinite
@@ -64,7 +66,7 @@ def read_rules(
     types = dict(fields)
     if instant is None:
         instant = parse_event_time(F.col("event_time"))
-    rules: list[Rule] = [(~F.col("schema_version").eqNullSafe(1), UNSUPPORTED_VERSION)]
+    rules: list[Rule] = [(~F.coalesce(F.col("schema_version").isin(*versions), F.lit(False)), UNSUPPORTED_VERSION)]
     rules += [(_missing(name, types[name]), f"missing {name}") for name in required]
     rules.append((F.col("amount") < 0, AMOUNT_NOT_POSITIVE))
     if finite_amounts:
@@ -73,12 +75,12 @@ def read_rules(
     return rules
 
 
-def order_rules(instant: Column | None = None, finite_amounts: bool = False) -> list[Rule]:
-    return read_rules(ORDER_FIELDS, ORDER_REQUIRED, instant, finite_amounts)
+def order_rules(instant: Column | None = None, finite_amounts: bool = False, versions: Sequence[int] = (1,)) -> list[Rule]:
+    return read_rules(ORDER_FIELDS, ORDER_REQUIRED, instant, finite_amounts, versions)
 
 
-def payment_rules(instant: Column | None = None, finite_amounts: bool = False) -> list[Rule]:
-    return read_rules(PAYMENT_FIELDS, PAYMENT_REQUIRED, instant, finite_amounts) + [
+def payment_rules(instant: Column | None = None, finite_amounts: bool = False, versions: Sequence[int] = (1,)) -> list[Rule]:
+    return read_rules(PAYMENT_FIELDS, PAYMENT_REQUIRED, instant, finite_amounts, versions) + [
         (~F.col("status").isin(*PAYMENT_STATUSES), INVALID_STATUS)
     ]
 

@@ -68,7 +68,7 @@ def reject_stream(order_records: DataFrame | None, payment_records: DataFrame |
     return dead_letter.dead_letter_messages(ingest.union_rejects(*parts))
 
 
-def _trigger(writer, available_now: bool, processing_time: str | None):
+def triggered(writer, available_now: bool, processing_time: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
     if processing_time:
@@ -76,7 +76,7 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
-def _new_run() -> int:
+def new_run() -> int:
     """A number for a sink's run that is higher than those of earlier starts: its start time in milliseconds."""
     return time.time_ns() // 1_000_000
 
@@ -95,7 +95,7 @@ def start_minute_sink(
     layout.  With ``updates_folder``, each batch's emitted totals are also
     kept there with their ``batch_id``, which shows what every batch changed
     (read them with ``window_updates``)."""
-    run = _new_run()
+    run = new_run()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if updates_folder is None:
@@ -117,7 +117,7 @@ def start_minute_sink(
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(stream, available_now, processing_time).start()
+    return triggered(stream, available_now, processing_time).start()
 
 
 def start_product_sink(
@@ -136,7 +136,7 @@ def start_product_sink(
     latest window, as the dashboard would then read them, are written there
     with the batch id (read them with ``dashboard_reports``).
     """
-    run = _new_run()
+    run = new_run()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, writer, batch_id, run)
@@ -159,7 +159,7 @@ def start_product_sink(
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(stream, available_now, processing_time).start()
+    return triggered(stream, available_now, processing_time).start()
 
 
 def window_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +191,7 @@ def start_dead_letter_sink(
         if folder is None:
             raise ValueError("give a folder or Kafka bootstrap servers")
         stream = stream.format("parquet").option("path", folder)
-    return _trigger(stream, available_now, processing_time).start()
+    return triggered(stream, available_now, processing_time).start()
 
 
 def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:

@@ -38,7 +38,7 @@ LEADERS = 8
 GROUP_SETS = 64
 
 _BUCKET_BYTES = 8 << 20
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _NO_ID = np.iinfo(np.int64).min
 _TOGETHER = np.uint32(1 << 31)
 _PACKED = "bucket int, home long, refs binary, low binary, high binary, weights binary, docs binary, owners binary"

@@ -28,8 +28,8 @@ END_ID = 0
 SHARD_TOKENS = 1 << 20
 SHARDS = "first_id long, shard long, n_tokens long, doc_ids array<long>, lengths array<long>, body binary"
 
-_CACHED_WORDS = 600_000
-_SLICE_BYTES = 1 << 23
+_CACHED_WORDS = 300_000
+_SLICE_BYTES = 1 << 22
 #: A space between two white-space characters: there a text can't be cut without changing its tokens.
 _INSIDE_SPACES = r"[\t-\r \x{85}\p{Z}] [\t-\r \x{85}\p{Z}]"
 #: How byte-level tokenizers split a text before they merge bytes; no token crosses such a split.

@@ -275,6 +275,16 @@ def test_short_lines_and_lines_without_spaces_repeat(spark):
     assert {r.doc_id: r.removed_lines for r in line_dedup.repeated_lines(docs).collect()} == {1: [0, 2, 4], 2: [0]}
 
 
+def test_short_lines_ignore_case_and_marks_but_not_digits(spark):
+    """A column called _removed doesn't disturb; repeated rows are one document."""
+    rows = [(1, "Read more\n17\n***", 0), (2, "READ, MORE!\n18\n***\n+++", 0), (2, "READ, MORE!\n18\n***\n+++", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _removed int")
+    kept = line_dedup.drop_repeated_lines(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], (2, "18\n+++", 0), (2, "18\n+++", 0)]
+    assert line_dedup.drop_repeated_lines(docs.where("false")).count() == 0
+
+
 def test_normalised_lines_ignore_case_digits_and_marks(spark):
     lines = ["  A, b - c", "a  b\tc!", "x1 (22) é", "--", "a b c "]
     rows = spark.createDataFrame([(x,) for x in lines], "line string").select(line_dedup.normalise("line"))

@@ -1,5 +1,5 @@
-"""Jobs for operating and selling: what saturates first, whether the served figures are right, which rejected events can
-still count, and which products go together."""
+"""Jobs for operating and selling: what saturates first, whether the served figures are right, which rejected or discarded
+events can still count, which products go together, and what sells where and when."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse import config
-from marketpulse.operators import audit, dedup, ingest, load, publish, redrive, related
+from marketpulse.operators import audit, dedup, ingest, load, publish, recovery, redrive, related, rollup
 from marketpulse.plans import events, monitoring
 from marketpulse.session import pin_utc, run_dir
 from marketpulse.sources import dead_letter, tables, topics
@@ -67,7 +67,65 @@ def dead_letter_redrive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return redrive_dead_letters(spark, *logs, run_dir(spark, "dead_letter_redrive"))
 
 
+def sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, revenue and distinct buyers by hour and day, region and product, with all subtotals."""
+    columns = ("event_time", "region", "product_id", "user_id", "amount")
+    return rollup.sales_rollup(dedup.first_delivered(events.valid_orders(spark, tables_dir), columns=columns))
+
+
+def recover_reused_ids(spark: SparkSession, order_records: DataFrame, payment_records: DataFrame, folder: str) -> DataFrame:
+    """Publish the orders and payments that were discarded for a reused event id again, under an id of their own.
+
+    Below ``folder``, ``topics`` gets their messages. Returns the recovered events. The logs are parsed once, into
+    ``valid``; later steps read only the columns they need of it.
+    """
+    orders = ingest.valid_orders(ingest.checked_orders(order_records)).select("*", F.lit(config.ORDERS_TOPIC).alias("topic"), F.col("order_id").alias("own_id"))
+    payments = ingest.valid_payments(ingest.checked_payments(payment_records)).select(
+        "*", F.lit(config.PAYMENTS_TOPIC).alias("topic"), F.col("payment_id").alias("own_id")
+    )
+    orders.unionByName(payments, allowMissingColumns=True).write.parquet(f"{folder}/valid")
+    recovery.lost_events(spark.read.parquet(f"{folder}/valid")).write.parquet(f"{folder}/recovered")
+    recovered = spark.read.parquet(f"{folder}/recovered")
+
+    renamed = recovered.withColumn("event_id", F.col("new_event_id"))
+    messages = publish.publish_messages(*(renamed.where(F.col("topic") == t) for t in (config.ORDERS_TOPIC, config.PAYMENTS_TOPIC)))
+    topics.write_topic_records(publish.as_topic_records(messages), folder=f"{folder}/topics")
+    return recovered.select("topic", F.col("own_id").alias("lost_id"), "event_id", "counted_id", "amount", "event_time", "new_event_id")
+
+
+def reused_id_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and payments discarded because a restarted producer reused their event id, published so that they count."""
+    pin_utc(spark)
+    logs = tables.order_messages(spark, tables_dir), tables.payment_messages(spark, tables_dir)
+    return recover_reused_ids(spark, *logs, run_dir(spark, "reused_id_recovery"))
+
+
 # Reference SQL (DuckDB) over the stored tables, used to check the jobs above.
+SALES_ROLLUP_SQL = f"""
+WITH orders AS (SELECT *, strftime(event_time, '%Y-%m-%dT%H') AS hour FROM ({events.DEDUP_ORDERS_SQL})),
+placed AS (SELECT hour AS period, * FROM orders UNION ALL SELECT hour[:10], * FROM orders)
+SELECT period, coalesce(region, '') AS region, coalesce(product_id, '') AS product_id,
+       count(*) AS orders, sum(amount) AS revenue, count(DISTINCT user_id) AS buyers
+FROM placed GROUP BY GROUPING SETS ((period), (period, region), (period, product_id), (period, region, product_id))
+"""
+
+
+def _lost_sql(topic: str, own_id: str, valid: str, counted: str) -> str:
+    return f"""
+    SELECT '{topic}' AS topic, v.{own_id} AS lost_id, v.event_id, c.{own_id} AS counted_id, v.amount, v.event_time,
+           'recovered-' || sha256('{topic}' || chr(10) || v.{own_id}) AS new_event_id
+    FROM ({valid}) v JOIN ({counted}) c USING (event_id)
+    WHERE v.{own_id} NOT IN (SELECT {own_id} FROM ({counted}))
+    QUALIFY row_number() OVER (PARTITION BY v.{own_id} ORDER BY v.broker_ts, v.partition, v."offset") = 1
+    """
+
+
+REUSED_ID_RECOVERY_SQL = f"""
+{_lost_sql("orders.v1", "order_id", events.VALID_ORDERS_SQL, events.DEDUP_ORDERS_SQL)}
+UNION ALL
+{_lost_sql("payments.v1", "payment_id", events.VALID_PAYMENTS_SQL, events.DEDUP_PAYMENTS_SQL)}
+"""
+
 RELATED_PRODUCTS_SQL = f"""
 WITH baskets AS (SELECT DISTINCT user_id, product_id FROM ({events.DEDUP_ORDERS_SQL})),
 buyers AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY 1),

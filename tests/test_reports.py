@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import hashlib
 import json
 import math
 
 from pyspark.sql import functions as F
 
 from marketpulse.functions.schemas import ENVELOPE_SCHEMA, OFFSET_SNAPSHOTS_SCHEMA
-from marketpulse.operators import audit, load, related
+from marketpulse.operators import audit, load, related, rollup
 from marketpulse.plans import backfill, events, monitoring, reports
 from marketpulse.session import run_dir
 from marketpulse.sources import tables
@@ -109,3 +110,37 @@ def test_redrive_recovers_each_uncounted_event_once(spark):
     place = [F.lit(9).alias("partition"), F.monotonically_increasing_id().alias("offset"), F.lit(NINE).alias("timestamp")]
     more = [log.union(sent.where(F.col("topic") == topic).select("key", "value", "topic", *place).to(ENVELOPE_SCHEMA)) for log, topic in zip(logs, ("orders.v1", "payments.v1"))]
     assert reports.redrive_dead_letters(spark, *more, run_dir(spark, "redrive-test")).count() == 0
+
+
+def test_rollup_counts_a_buyer_of_two_hours_once_a_day(spark):
+    """Made-up orders; region and product differ by case and white space."""
+    later = NINE + dt.timedelta(hours=1)
+    bought = [("ann", "a", "X", NINE, 1.0), ("ann", "a", "X", later, 2.0), ("bo", "a ", "x", NINE, math.inf), ("ann", "a", "x", NINE, 4.0)]
+    rows = spark.createDataFrame(bought, "user_id string, region string, product_id string, event_time timestamp, amount double")
+    expected = {}
+    for user, region, product, time, amount in bought:
+        for period in (f"{time:%Y-%m-%dT%H}", f"{time:%Y-%m-%d}"):
+            for key in {(period, r, p) for r in (region, "") for p in (product, "")}:
+                orders, revenue, buyers = expected.get(key, (0, 0.0, set()))
+                expected[key] = orders + 1, revenue + amount, buyers | {user}
+    found = {(r.period, r.region, r.product_id): (r.orders, r.revenue, r.buyers) for r in rollup.sales_rollup(rows).collect()}
+    assert found == {k: (n, revenue, len(buyers)) for k, (n, revenue, buyers) in expected.items()}
+    assert rollup.sales_rollup(rows.limit(0)).count() == 0
+
+
+def test_orders_under_reused_ids_are_published_once(spark):
+    """Messages made up for the test: a producer starts over with event id 1, and one id a recovery would give is taken."""
+    orders = [changed(BASE_ORDER, event_id="1", order_id=o, amount=a) for o, a in (("A", 1.0), ("B", 2.0), ("B", 3.0), ("A", 1.0), ("C", 4.0), ("D", 5.0))]
+    orders += [changed(BASE_ORDER, event_id="2", order_id="C")]
+    name = "recovered-" + hashlib.sha256(b"orders.v1\nB").hexdigest()
+    payments = [changed(BASE_PAYMENT, event_id="1", payment_id="B"), changed(BASE_PAYMENT, event_id=name, payment_id="P")]
+    logs = envelopes(spark, orders), envelopes(spark, payments, topic="payments.v1")
+    folder = run_dir(spark, "recovery-test")
+    found = {r.lost_id: r for r in reports.recover_reused_ids(spark, *logs, folder).collect()}
+    assert {k: (r.topic, r.event_id, r.counted_id, r.amount) for k, r in found.items()} == {"B": ("orders.v1", "1", "A", 2.0), "D": ("orders.v1", "1", "A", 5.0)}
+    assert found["B"].new_event_id == name + "0"
+
+    sent = spark.read.schema("key binary, value binary, topic string").parquet(f"{folder}/topics")
+    place = [F.lit(9).alias("partition"), F.monotonically_increasing_id().alias("offset"), F.lit(NINE).alias("timestamp")]
+    more = logs[0].union(sent.where("topic = 'orders.v1'").select("key", "value", "topic", *place).to(ENVELOPE_SCHEMA))
+    assert reports.recover_reused_ids(spark, more, logs[1], run_dir(spark, "recovery-test")).count() == 0

@@ -20,7 +20,7 @@ from __future__ import annotations
 import threading
 import time
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,9 +194,23 @@ def start_dead_letter_sink(
     return triggered(stream, available_now, processing_time).start()
 
 
-def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:
+def compaction(spark: SparkSession, tables: Sequence[KeyedTable], every_seconds: float = 3600) -> Callable[[], None]:
+    """A task for ``await_all`` that compacts serving tables from time to time while streams write to them."""
+    due = time.monotonic() + every_seconds
+
+    def run() -> None:
+        nonlocal due
+        if time.monotonic() >= due:
+            for table in tables:
+                table.fold(spark)
+            due = time.monotonic() + every_seconds
+
+    return run
+
+
+def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5, meanwhile: Callable[[], None] | None = None) -> None:
     """Wait until every query in ``queries`` ends; if one fails, stop the
-    others and raise its error.
+    others and raise its error.  ``meanwhile`` is called between the checks.
 
     Only these queries are watched, so other queries of the session, and
     their failures, do not affect the run.
@@ -207,6 +221,8 @@ def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> N
             for query in list(pending):
                 if query.awaitTermination(poll_seconds):
                     pending.remove(query)
+            if meanwhile and pending:
+                meanwhile()
     except BaseException:
         for query in queries:
             if query.isActive:
@@ -324,6 +340,9 @@ class MarketplaceStreams:
             raise
         return queries
 
-    def run(self) -> None:
-        """A bounded run: process all available input, then stop."""
-        await_all(self.start(available_now=True))
+    def run(self, compact_every_seconds: float | None = None) -> None:
+        """A bounded run: process all available input, then stop.  The serving
+        tables can be compacted meanwhile."""
+        tables = (self.minute_table, self.product_table)
+        task = compaction(self.spark, tables, compact_every_seconds) if compact_every_seconds is not None else None
+        await_all(self.start(available_now=True), meanwhile=task)

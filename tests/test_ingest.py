@@ -4,6 +4,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from marketpulse.functions.event_time import ISO_EVENT_TIME, parse_event_time
 from marketpulse.functions.schemas import ORDER_SCHEMA
 from marketpulse.operators import ingest
 from marketpulse.plans import events
@@ -91,6 +92,11 @@ def test_event_time_becomes_utc_instant(spark):
     ]
 
 
+def test_event_time_is_matched_against_its_shape_once(spark, capsys):
+    spark.range(1).select(parse_event_time(F.col("id").cast("string"))).explain()
+    assert capsys.readouterr().out.count(ISO_EVENT_TIME) == 1
+
+
 def test_number_fields_read_as_text_and_wrong_types_as_null(spark):
     payload = changed(BASE_ORDER, event_id=7, schema_version="1", amount="2.5", region=True)
     parsed = ingest.parse_payload(ingest.decode_envelopes(envelopes(spark, [payload])),

@@ -40,18 +40,27 @@ def redrive_dead_letters(spark: SparkSession, order_records: DataFrame, payment_
 
     Below ``folder``, ``topics`` gets the recovered events as version 1
     messages and ``dead_letter`` the messages that stay rejected; those whose
-    event was counted already go nowhere.  Returns the recovered events.
+    event was counted already go nowhere.  The logs are parsed once, into
+    ``checked``.  Returns the recovered events.
     """
-    orders, payments = ingest.checked_orders(order_records), ingest.checked_payments(payment_records)
-    rejected = [c.where("error_reason is not null").select(*redrive.POSITION, "raw_payload") for c in (orders, payments)]
-    redrive.reread(rejected[0].union(rejected[1]), REDRIVE_VERSIONS).write.parquet(f"{folder}/reread")
-    again = spark.read.parquet(f"{folder}/reread")
-    counted = [
-        c.where("error_reason is null").select(F.lit(topic).alias("topic"), "event_id")
-        for c, topic in ((orders, config.ORDERS_TOPIC), (payments, config.PAYMENTS_TOPIC))
+    rejected = F.col("error_reason").isNotNull()
+    logs = [
+        checked.select(
+            *redrive.POSITION, rejected.alias("rejected"), F.when(rejected, F.col("raw_payload")).alias("raw_payload"),
+            F.lit(topic).alias("topic"), "event_id",
+        )
+        for checked, topic in (
+            (ingest.checked_orders(order_records), config.ORDERS_TOPIC),
+            (ingest.checked_payments(payment_records), config.PAYMENTS_TOPIC),
+        )
     ]
+    logs[0].union(logs[1]).write.parquet(f"{folder}/checked")
+    checked = spark.read.parquet(f"{folder}/checked")
+    redrive.reread(checked.where("rejected").select(*redrive.POSITION, "raw_payload"), REDRIVE_VERSIONS).write.parquet(f"{folder}/reread")
+    again = spark.read.parquet(f"{folder}/reread")
+    counted = checked.where("not rejected").select("topic", "event_id")
     valid = again.where("error_reason is null").withColumn("event_time", F.col("event_instant"))
-    redrive.uncounted_events(valid, counted[0].union(counted[1])).write.parquet(f"{folder}/recovered")
+    redrive.uncounted_events(valid, counted).write.parquet(f"{folder}/recovered")
     recovered = spark.read.parquet(f"{folder}/recovered")
 
     messages = publish.publish_messages(recovered.where("event_type = 'order'"), recovered.where("event_type = 'payment'"))

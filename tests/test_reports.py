@@ -112,6 +112,17 @@ def test_redrive_recovers_each_uncounted_event_once(spark):
     assert reports.redrive_dead_letters(spark, *more, run_dir(spark, "redrive-test")).count() == 0
 
 
+def test_redrive_parses_each_log_once(spark):
+    logs = envelopes(spark, [changed(BASE_ORDER), None, "{bad"]), envelopes(spark, [changed(BASE_PAYMENT)], topic="payments.v1")
+    folder = run_dir(spark, "redrive-test")
+    reports.redrive_dead_letters(spark, *logs, folder)
+    checked = spark.read.parquet(f"{folder}/checked").collect()
+    assert sorted((r.topic, r.offset, r.rejected, r.raw_payload) for r in checked if r.raw_payload or not r.rejected) == [
+        ("orders.v1", 0, False, None), ("orders.v1", 2, True, "{bad"), ("payments.v1", 0, False, None),
+    ]
+    assert len(checked) == 4
+
+
 def test_rollup_counts_a_buyer_of_two_hours_once_a_day(spark):
     """Made-up orders; region and product differ by case and white space."""
     later = NINE + dt.timedelta(hours=1)

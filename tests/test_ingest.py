@@ -93,7 +93,7 @@ def test_event_time_becomes_utc_instant(spark):
 
 
 def test_event_time_is_matched_against_its_shape_once(spark, capsys):
-    spark.range(1).select(parse_event_time(F.col("id").cast("string"))).explain()
+    spark.range(1).select(parse_event_time(F.col("id").cast("string")).alias("instant")).explain()
     assert capsys.readouterr().out.count(ISO_EVENT_TIME) == 1
 
 
